@@ -10,6 +10,7 @@ from postlens.operators import lookup
 from postlens.operators.filters import PostFilter
 from postlens.operators.lookup import lookup_rows
 from postlens.plans import inputs
+from postlens.plans.posts_sql import POSTS_CTE, iso_date_sql, request_filter_sql
 
 
 def count_posts_in_year(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:
@@ -116,3 +117,114 @@ def lookup_batch_results(spark: SparkSession, root: str) -> DataFrame:
 def lookup_batch_pages(spark: SparkSession, root: str) -> DataFrame:
     """The rows each select or fetch request yields, in order."""
     return lookup.batch_pages(inputs.lookup_requests(spark, root), inputs.posts(spark, root))
+
+
+# --- DuckDB statements of the same results, over views named after the input tables ---
+
+COUNT_POSTS_IN_YEAR_SQL = POSTS_CTE + """
+SELECT count(*)::BIGINT AS row_count FROM posts
+WHERE date >= TIMESTAMP '2016-01-01' AND date < TIMESTAMP '2017-01-01'"""
+
+FILTER_DATE_RANGE_SQL = POSTS_CTE + """
+SELECT id, date FROM posts WHERE date >= TIMESTAMP '2016-01-01' AND date < TIMESTAMP '2017-01-01'"""
+
+FILTER_MENTIONS_ANY_SQL = POSTS_CTE + """
+SELECT id, mentions FROM posts WHERE coalesce(list_has_any(mentions, ['civicdesk', 'CivicDesk', '@civicdesk']), false)"""
+
+FILTER_HASHTAGS_ANY_SQL = POSTS_CTE + """
+SELECT id, hashtags FROM posts WHERE coalesce(list_has_any(hashtags, ['TownHall', 'Jobs']), false)"""
+
+FILTER_MIN_RETWEETS_SQL = POSTS_CTE + "SELECT id, retweets FROM posts WHERE retweets >= 1000"
+
+FILTER_MIN_FAVORITES_SQL = POSTS_CTE + "SELECT id, favorites FROM posts WHERE favorites >= 0"
+
+FILTER_REQUESTED_IDS_SQL = POSTS_CTE + """
+SELECT id FROM posts WHERE id IN (SELECT unnest(ids) FROM lookup_requests)"""
+
+PROJECT_POSTS_SQL = POSTS_CTE + f"""
+SELECT id, link, content, {iso_date_sql('date')} AS date, retweets, favorites,
+       (coalesce(retweets, 0)::BIGINT + coalesce(favorites, 0)::BIGINT) AS engagement, mentions, hashtags, geo
+FROM posts"""
+
+POST_PREVIEWS_SQL = POSTS_CTE + """
+SELECT id, CASE WHEN length(content) <= 80 THEN content ELSE substr(content, 1, 77) || '...' END AS preview FROM posts"""
+
+TEN_MOST_RETWEETED_SQL = POSTS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY retweets DESC NULLS FIRST, id) AS INT) AS rank, id, retweets, favorites
+FROM posts ORDER BY retweets DESC NULLS FIRST, id LIMIT 10"""
+
+HASHTAG_BY_FAVORITES_SQL = POSTS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY favorites DESC NULLS FIRST, id) AS INT) AS rank, id, favorites, hashtags,
+       (SELECT count(*) FROM posts WHERE list_contains(hashtags, 'TownHall'))::BIGINT AS total
+FROM posts WHERE list_contains(hashtags, 'TownHall')
+ORDER BY favorites DESC NULLS FIRST, id LIMIT 50"""
+
+TOP_ENGAGEMENT_POSTS_SQL = POSTS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY retweets::BIGINT + favorites DESC NULLS FIRST, id) AS INT) AS rank,
+       id, retweets, favorites, (coalesce(retweets, 0)::BIGINT + coalesce(favorites, 0)) AS engagement
+FROM posts ORDER BY retweets::BIGINT + favorites DESC NULLS FIRST, id LIMIT 50"""
+
+ENGAGEMENT_SUMMARY_SQL = POSTS_CTE + """
+SELECT count(*)::BIGINT AS row_count, coalesce(avg(retweets), 0.0) AS avg_retweets,
+       coalesce(avg(favorites), 0.0) AS avg_favorites, coalesce(sum(retweets), 0)::BIGINT AS sum_retweets,
+       coalesce(sum(favorites), 0)::BIGINT AS sum_favorites
+FROM posts"""
+
+YEARLY_POST_COUNTS_SQL = POSTS_CTE + """
+SELECT y.year::INT AS year, count(p.id)::BIGINT AS row_count
+FROM (SELECT unnest(range(min(year(date)), max(year(date)) + 1)) AS year FROM posts) y
+LEFT JOIN posts p ON year(p.date) = y.year GROUP BY y.year"""
+
+LOOKUP_FILTER_MATCHES_SQL = POSTS_CTE + f"""
+SELECT r.batch_id, r.op_index, count(p.id)::BIGINT AS matches
+FROM lookup_requests r LEFT JOIN posts p ON {request_filter_sql('r', 'p', True)}
+GROUP BY r.batch_id, r.op_index"""
+
+_FETCHED_SQL = f"""
+fetch_req AS (
+  SELECT batch_id, op_index, date_from, date_to, mentions_contains, hashtags_contains, min_retweets, min_favorites,
+         unnest(ids) AS want, unnest(range(len(ids))) AS pos
+  FROM lookup_requests WHERE operation = 'fetch_by_ids'
+), fetched AS (
+  SELECT r.batch_id, r.op_index, r.pos, p.*
+  FROM fetch_req r JOIN posts p ON p.id = r.want AND {request_filter_sql('r', 'p', False)}
+)"""
+
+LOOKUP_BATCH_RESULTS_SQL = POSTS_CTE.rstrip().rstrip(")") + ")," + _FETCHED_SQL + f""", m AS (
+  SELECT r.batch_id, r.op_index, count(p.id) AS n, avg(p.retweets) AS ar, avg(p.favorites) AS af,
+         sum(p.retweets) AS sr, sum(p.favorites) AS sf
+  FROM lookup_requests r LEFT JOIN posts p ON {request_filter_sql('r', 'p', True)}
+  GROUP BY r.batch_id, r.op_index
+), f AS (SELECT batch_id, op_index, count(*) AS n FROM fetched GROUP BY ALL)
+SELECT r.batch_id, r.op_index, CASE WHEN r.operation = '' THEN 'select' ELSE r.operation END AS operation,
+       (CASE WHEN r.operation = 'fetch_by_ids' THEN coalesce(f.n, 0) ELSE m.n END)::BIGINT AS row_count,
+       CASE WHEN r.operation = 'aggregate' THEN coalesce(m.ar, 0.0) END AS avg_retweets,
+       CASE WHEN r.operation = 'aggregate' THEN coalesce(m.af, 0.0) END AS avg_favorites,
+       CASE WHEN r.operation = 'aggregate' THEN coalesce(m.sr, 0) END::BIGINT AS sum_retweets,
+       CASE WHEN r.operation = 'aggregate' THEN coalesce(m.sf, 0) END::BIGINT AS sum_favorites
+FROM lookup_requests r JOIN m USING (batch_id, op_index) LEFT JOIN f USING (batch_id, op_index)"""
+
+_KEY_SQL = """CASE r.order_by WHEN 'date' THEN epoch_us(p.date) WHEN 'retweets' THEN p.retweets::BIGINT
+  WHEN 'favorites' THEN p.favorites::BIGINT WHEN 'engagement' THEN p.retweets::BIGINT + p.favorites END"""
+_DESC_SQL = "lower(coalesce(r.order_direction, '')) IN ('', 'desc')"
+
+LOOKUP_BATCH_PAGES_SQL = POSTS_CTE.rstrip().rstrip(")") + ")," + _FETCHED_SQL + f""", sel AS (
+  SELECT r.batch_id, r.op_index, r.row_limit, p.*,
+         row_number() OVER (PARTITION BY r.batch_id, r.op_index ORDER BY
+           CASE WHEN ({_KEY_SQL}) IS NULL THEN (CASE WHEN {_DESC_SQL} THEN 0 ELSE 1 END)
+                ELSE (CASE WHEN {_DESC_SQL} THEN 1 ELSE 0 END) END,
+           CASE WHEN {_DESC_SQL} THEN -({_KEY_SQL}) ELSE ({_KEY_SQL}) END, p.id) AS position
+  FROM lookup_requests r JOIN posts p ON {request_filter_sql('r', 'p', True)}
+  WHERE r.operation NOT IN ('count', 'aggregate', 'fetch_by_ids')
+), pages AS (
+  SELECT batch_id, op_index, position, id, link, content, date, retweets, favorites, mentions, hashtags, geo
+  FROM sel WHERE position <= row_limit
+  UNION ALL
+  SELECT batch_id, op_index, row_number() OVER (PARTITION BY batch_id, op_index ORDER BY pos) AS position,
+         id, link, content, date, retweets, favorites, mentions, hashtags, geo
+  FROM fetched
+)
+SELECT batch_id, op_index, CAST(position AS INT) AS position, id, link, content, {iso_date_sql('date')} AS date,
+       retweets, favorites, (coalesce(retweets, 0)::BIGINT + coalesce(favorites, 0)) AS engagement,
+       mentions, hashtags, geo
+FROM pages"""

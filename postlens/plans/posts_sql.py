@@ -71,3 +71,28 @@ SELECT c.src_file, count(*)::BIGINT AS records,
 FROM classified c LEFT JOIN (SELECT src_file, count(*) AS n FROM posts GROUP BY src_file) a USING (src_file)
 GROUP BY c.src_file
 """
+
+# ISO 8601 text of a timestamp in UTC, with fractional digits only when non-zero.
+ISO_DATE_SQL = (
+    "strftime({c}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN epoch_us({c}) % 1000000 <> 0 "
+    "THEN '.' || lpad(CAST(epoch_us({c}) % 1000000 AS VARCHAR), 6, '0') ELSE '' END || '+00:00'"
+)
+
+
+def iso_date_sql(column: str) -> str:
+    return ISO_DATE_SQL.format(c=column)
+
+
+def request_filter_sql(r: str, p: str, with_ids: bool) -> str:
+    """A request row's filter over a post row, in DuckDB SQL."""
+    conds = [
+        f"(coalesce({r}.date_from, '') = '' OR {p}.date >= CAST({r}.date_from AS TIMESTAMP))",
+        f"(coalesce({r}.date_to, '') = '' OR {p}.date < CAST({r}.date_to AS TIMESTAMP))",
+        f"(len({r}.mentions_contains) = 0 OR coalesce(list_has_any({p}.mentions, {r}.mentions_contains), false))",
+        f"(len({r}.hashtags_contains) = 0 OR coalesce(list_has_any({p}.hashtags, {r}.hashtags_contains), false))",
+        f"({r}.min_retweets IS NULL OR coalesce({p}.retweets >= {r}.min_retweets, false))",
+        f"({r}.min_favorites IS NULL OR coalesce({p}.favorites >= {r}.min_favorites, false))",
+    ]
+    if with_ids:
+        conds.append(f"(len({r}.ids) = 0 OR list_contains({r}.ids, {p}.id))")
+    return " AND ".join(conds)
