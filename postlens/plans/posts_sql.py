@@ -57,6 +57,11 @@ WITH rec AS (
 
 POSTS_SQL = POSTS_CTE + "SELECT id, link, content, date, retweets, favorites, mentions, hashtags, geo, raw_payload FROM posts"
 
+POSTS_BY_YEAR_SQL = POSTS_CTE + (
+    "SELECT id, link, content, date, retweets, favorites, mentions, hashtags, geo, raw_payload, "
+    "year(date)::INT AS year FROM posts"
+)
+
 NORMALIZED_RECORDS_SQL = POSTS_CTE + (
     "SELECT src_file, row_no, id, link, content, date, retweets, favorites, mentions, hashtags, geo FROM good"
 )
