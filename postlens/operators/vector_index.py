@@ -181,3 +181,113 @@ def _scored_in_cells(reqs: DataFrame, posts: DataFrame, vec: DataFrame, probe: D
     return pairs.select(F.col("r.query_id"), F.col("r.top_k"), F.col("p.id"), score.alias("score")).groupBy(
         "query_id", "id"
     ).agg(F.max("score").alias("score"), F.max("top_k").alias("top_k"))
+
+
+def probed_levels(
+    requests: DataFrame, posts: DataFrame, indexed: DataFrame, cells: DataFrame, levels: list[int], top_k: int
+) -> DataFrame:
+    """Top ``top_k`` non-NULL hits per request for several probe counts in one pass.
+
+    Each scored vector is tagged with the rank of its cell for the request and
+    counted at every probe level that reaches that rank.
+    Returns ``query_id, probes, rank, id, score``.
+    """
+    from postlens.functions.vectors import cosine_with_norms, norm
+    from postlens.operators.filters import request_filter_condition
+
+    live = search.live_requests(requests)
+    probe = probed_cells(live, cells, max(levels))
+    reqs = search.prepared_requests(live)
+    v = indexed.where(F.col("cell_id").isNotNull()).select(
+        "post_id", "embedding_model", "embedding", "cell_id", norm(F.col("embedding")).alias("v_norm")
+    )
+    p = posts.select(*search.FILTER_POST_COLUMNS)
+    pv = p.join(v, p["id"] == v["post_id"], "inner").drop("post_id")
+    r = reqs.join(probe.select("query_id", F.col("cell_id").alias("probe_cell"), "cell_rank"), "query_id")
+    cond = (
+        (F.col("p.embedding_model") == F.col("r.q_model"))
+        & (F.col("p.cell_id") == F.col("r.probe_cell"))
+        & request_filter_condition("r", "p", with_ids=False)
+    )
+    pairs = pv.alias("p").join(F.broadcast(r.alias("r")), cond, "inner")
+    score = cosine_with_norms(F.col("p.embedding"), F.col("p.v_norm"), F.col("r.query_embedding"), F.col("r.q_norm"))
+    level_arr = F.array(*[F.lit(int(x)) for x in levels])
+    tagged = pairs.select(
+        F.col("r.query_id"), F.col("p.id"), score.alias("score"),
+        F.explode(F.filter(level_arr, lambda lv: lv >= F.col("r.cell_rank"))).alias("probes"),
+    ).where(F.col("score").isNotNull())
+    best = tagged.groupBy("query_id", "probes", "id").agg(F.max("score").alias("score"))
+    w = Window.partitionBy("query_id", "probes").orderBy(F.col("score").desc(), F.col("id"))
+    return best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(int(top_k)))
+
+
+def recall_by_probes(requests: DataFrame, posts: DataFrame, vectors: DataFrame, cells: DataFrame,
+                     levels: list[int], k: int = 10) -> DataFrame:
+    """Mean recall@k of probed search against exact search, per probe count.
+
+    ``requests`` should already carry their own filters; ``top_k`` is replaced
+    by ``k``. Requests whose exact set is empty are not counted.
+    """
+    reqs = requests.withColumn("top_k", F.lit(int(k)).cast("int"))
+    exact_scored = search.rank_hits(search.scored_candidates(reqs, posts, vectors), k)
+    exact = exact_scored.where(F.col("score").isNotNull()).select("query_id", "id")
+    sizes = exact.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"))
+    indexed = assign_cells(vectors, cells)
+    approx = probed_levels(reqs, posts, indexed, cells, levels, k).select("query_id", "probes", "id")
+    found = approx.join(exact, ["query_id", "id"], "inner").groupBy("query_id", "probes").agg(
+        F.count(F.lit(1)).alias("hit")
+    )
+    level_arr = F.array(*[F.lit(int(x)) for x in levels])
+    grid = sizes.select("query_id", "n", F.explode(level_arr).alias("probes"))
+    per_request = grid.join(found, ["query_id", "probes"], "left").select(
+        "probes", (F.coalesce(F.col("hit"), F.lit(0)) / F.col("n")).alias("recall")
+    )
+    summary = per_request.groupBy("probes").agg(
+        F.count(F.lit(1)).alias("requests"), F.avg("recall").alias("mean_recall")
+    )
+    level_rows = posts.sparkSession.createDataFrame([(int(x),) for x in levels], "probes int")
+    return level_rows.join(summary, "probes", "left").select(
+        F.col("probes").cast("int"),
+        F.coalesce(F.col("requests"), F.lit(0)).cast("long").alias("requests"),
+        F.col("mean_recall").cast("double"),
+    )
+
+
+def approximate_search(requests: DataFrame, posts: DataFrame, vectors: DataFrame, cells: DataFrame,
+                       probes: int) -> DataFrame:
+    """Search every request by probing ``probes`` cells, falling back to exact search
+    for requests the probed cells cannot fill.
+
+    A request's exact result has ``min(top_k, candidates)`` rows, where the
+    candidates are posts passing its filter with a vector of its model. The
+    probed search returns that many rows when its cells hold enough scored
+    candidates; otherwise (few candidates, or a model without cells) the
+    request is answered exactly. Every row carries its exact similarity.
+    """
+    from postlens.operators.filters import request_filter_condition, with_parsed_bounds
+
+    live = search.live_requests(requests)
+    # Candidate counts: posts passing the filter with any vector of the model.
+    has = vectors.select("post_id", "embedding_model").distinct()
+    p = posts.select(*search.FILTER_POST_COLUMNS)
+    pm = p.join(has, p["id"] == has["post_id"], "inner").drop("post_id")
+    reqs = with_parsed_bounds(live).select(
+        "query_id", F.col("embedding_model").alias("q_model"), "top_k",
+        "ts_from", "ts_to", "mentions_contains", "hashtags_contains", "min_retweets", "min_favorites",
+    )
+    cond = (F.col("p.embedding_model") == F.col("r.q_model")) & request_filter_condition("r", "p", False)
+    counts = (
+        pm.alias("p").join(F.broadcast(reqs.alias("r")), cond, "inner")
+        .groupBy(F.col("r.query_id").alias("query_id")).agg(F.count(F.lit(1)).alias("candidates"))
+    )
+    needed = live.select("query_id", "top_k").join(counts, "query_id", "inner").select(
+        "query_id", F.least(F.col("top_k"), F.col("candidates")).alias("needed")
+    )
+    indexed = assign_cells(vectors, cells)
+    probed = probed_search(live, posts, indexed, cells, probes)
+    got = probed.groupBy("query_id").agg(F.count(F.lit(1)).alias("got"))
+    status = needed.join(got, "query_id", "left").withColumn("ok", F.coalesce(F.col("got"), F.lit(0)) >= F.col("needed"))
+    approx_ok = probed.join(status.where("ok").select("query_id"), "query_id", "left_semi")
+    fallback_reqs = live.join(status.where(~F.col("ok")).select("query_id"), "query_id", "left_semi")
+    exact = search.search_hits(fallback_reqs, posts, vectors)
+    return approx_ok.unionByName(exact)
