@@ -72,7 +72,7 @@ class LedgerTable:
         cols = [f.name for f in self.schema.fields]
         if not path_exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], self.schema)
-        data = self.spark.read.parquet(self.data_path)
+        data = self._data()
         done = self.commits().select("batch").distinct()
         return data.join(F.broadcast(done), "batch", "left_semi").select(*cols)
 
@@ -80,7 +80,12 @@ class LedgerTable:
         cols = [f.name for f in self.schema.fields]
         if not keys or not path_exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(self.data_path).where(F.col("batch").isin(keys)).select(*cols)
+        return self._data().where(F.col("batch").isin(keys)).select(*cols)
+
+    def _data(self) -> DataFrame:
+        """All batch folders, committed or not, read with the declared schema plus ``batch``."""
+        full = T.StructType(self.schema.fields + [T.StructField("batch", T.StringType())])
+        return self.spark.read.schema(full).parquet(self.data_path)
 
     def is_committed(self, key: str) -> bool:
         return not self.commits().where(F.col("batch") == key).isEmpty()
