@@ -33,15 +33,15 @@ def ids_with_any_tag(index: DataFrame, kind: str, tags) -> DataFrame:
     return index.where((F.col("kind") == kind) & F.col("tag").isin(list(tags))).select("id").distinct()
 
 
+# Every window of three code points, found in one pass: a zero-width match at
+# each position captures the next three characters. A window may not start on
+# a lone surrogate, so characters outside the basic plane count once.
+TRIGRAM_WINDOWS = r"(?s)(?=(\P{Cs}.{2}))"
+
+
 def trigrams(text: Column) -> Column:
     """Distinct three-code-point sequences of the lower-cased text; empty below 3 characters."""
-    lowered = simple_lower(text)
-    n = F.char_length(lowered)
-    return F.array_distinct(
-        F.when(n >= 3, F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(lowered, i, 3))).otherwise(
-            F.array().cast("array<string>")
-        )
-    )
+    return F.array_distinct(F.regexp_extract_all(simple_lower(text), F.lit(TRIGRAM_WINDOWS), 1))
 
 
 def trigram_index(posts: DataFrame) -> DataFrame:
