@@ -116,13 +116,16 @@ def accepted_records(records: DataFrame) -> DataFrame:
 def first_record_per_id(typed: DataFrame) -> DataFrame:
     """Keep, for each id, the record first in (src_file, row_no) order.
 
-    ``min`` over a struct led by the ordering fields picks the first record; it
-    is computed partially on each map task, so a hot id is reduced before the
-    shuffle.
+    The winner of each id is chosen in a narrow aggregate (id and position
+    only, reduced on each map task first), then records are semi-joined on
+    (id, src_file, row_no). The join hashes on all three keys, so an id
+    with a huge number of records is spread over many tasks, and columns a
+    query never uses are not read from the scan.
     """
-    payload = [c for c in typed.columns if c not in ("src_file", "row_no", "id")]
-    first = typed.groupBy("id").agg(F.min(F.struct("src_file", "row_no", *payload)).alias("r"))
-    return first.select("id", *[F.col(f"r.{c}").alias(c) for c in ["src_file", "row_no", *payload]])
+    winners = typed.groupBy("id").agg(F.min(F.struct("src_file", "row_no")).alias("w")).select(
+        "id", F.col("w.src_file").alias("src_file"), F.col("w.row_no").alias("row_no")
+    )
+    return typed.join(winners, ["id", "src_file", "row_no"], "left_semi")
 
 
 def posts_from_records(records: DataFrame, keep_origin: bool = False) -> DataFrame:
