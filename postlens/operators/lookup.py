@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.formatting import engagement_shown, engagement_sort_key, iso_date
-from postlens.operators.filters import PostFilter
+from postlens.operators.filters import PostFilter, request_filter_condition, with_parsed_bounds
 from postlens.operators.requests import match_requests
 from postlens.schema import LOOKUP_ROW_COLUMNS
 
@@ -219,8 +219,6 @@ def batch_pages(requests: DataFrame, posts: DataFrame) -> DataFrame:
 
 def fetch_rows(fetches: DataFrame, posts: DataFrame) -> DataFrame:
     """Hits of exploded fetch requests (one row per requested id) with ``position``."""
-    from postlens.operators.filters import request_filter_condition, with_parsed_bounds
-
     prepared = with_parsed_bounds(fetches).withColumn("ids", F.array(F.col("want_id")))
     joined = posts.alias("p").join(prepared.alias("r"), F.col("p.id") == F.col("r.want_id"), "inner")
     kept = joined.where(request_filter_condition("r", "p", with_ids=False)).select(
@@ -230,7 +228,7 @@ def fetch_rows(fetches: DataFrame, posts: DataFrame) -> DataFrame:
     return kept.withColumn("position", F.row_number().over(w)).drop("pos")
 
 
-def batch_results(requests: DataFrame, posts: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+def batch_results(requests: DataFrame, posts: DataFrame) -> DataFrame:
     """Per request: the echoed operation, ``row_count`` and, for ``aggregate`` only,
     averages and sums of the counts."""
     prepared = prepare_lookup_requests(requests)

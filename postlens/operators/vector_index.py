@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.formatting import iso_date, round4
 from postlens.operators import search
 
 # Kernels defined here are shipped to Python workers by value, so workers do

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from postlens.operators import integrity
 from postlens.operators.embedding import embed_column
 from postlens.operators.posts import accepted_records, classify_records, first_record_per_id
-from postlens.plans.ledger import LedgerTable
+from postlens.plans.ledger import LedgerTable, delete_own_folder
 from postlens.schema import POST_COLUMNS, POST_VECTORS, POSTS
 
 STORED_POSTS = T.StructType(POSTS.fields + [T.StructField("src_file", T.StringType()), T.StructField("row_no", T.LongType())])
@@ -156,6 +156,8 @@ class PostStore:
             n = self.vectors_table.read_batches([key]).count()
             self.vectors_table.commit(key, [(f"bucket-{b}", "embedded", n)])
             keys.append(key)
+        if max_buckets is None or max_buckets >= buckets:
+            delete_own_folder(self.spark, stage)
         return keys
 
     def vectors_of(self, keys: list[str]) -> DataFrame:

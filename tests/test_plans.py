@@ -3,8 +3,6 @@ and lookups run without Python."""
 
 from __future__ import annotations
 
-from postlens.operators import lookup
-from postlens.operators.filters import PostFilter
 from postlens.plans import lookups, searching, storing
 from tests.conftest import scale
 

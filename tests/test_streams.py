@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 
 from postlens.operators import answers, lookup
 from postlens.operators.posts import posts_from_records
