@@ -33,19 +33,28 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_CELLS = 65_536
 
 
-def centroid_matrix(cells: DataFrame, model: str) -> tuple[list[int], np.ndarray]:
-    """``(cell_ids, unit centroids)`` of one model, sorted by cell id, after a size check."""
-    of_model = cells.where(F.col("embedding_model") == model).select("cell_id", "centroid").distinct()
-    n = of_model.count()
+def centroid_matrices(cells: DataFrame) -> dict[str, tuple[list[int], np.ndarray]]:
+    """Per model, ``(cell_ids, unit centroids)`` sorted by cell id, collected once after a size check."""
+    distinct = cells.select("embedding_model", "cell_id", "centroid").distinct()
+    n = distinct.count()
     if n > MAX_CELLS:
-        raise ValueError(f"{n} cells for {model}; at most {MAX_CELLS} fit one centroid matrix")
-    rows = sorted(of_model.collect(), key=lambda r: r["cell_id"])
-    if not rows:
-        return [], np.zeros((0, 0))
-    mat = np.array([np.asarray(r["centroid"], dtype=np.float64) for r in rows])
-    norms = np.linalg.norm(mat, axis=1, keepdims=True)
-    norms[norms == 0] = 1.0
-    return [int(r["cell_id"]) for r in rows], mat / norms
+        raise ValueError(f"{n} cells; at most {MAX_CELLS} fit the centroid matrices")
+    by_model: dict[str, list] = {}
+    for r in distinct.collect():
+        by_model.setdefault(r["embedding_model"], []).append(r)
+    out = {}
+    for model, rows in by_model.items():
+        rows.sort(key=lambda r: r["cell_id"])
+        mat = np.array([np.asarray(r["centroid"], dtype=np.float64) for r in rows])
+        norms = np.linalg.norm(mat, axis=1, keepdims=True)
+        norms[norms == 0] = 1.0
+        out[model] = ([int(r["cell_id"]) for r in rows], mat / norms)
+    return out
+
+
+def centroid_matrix(cells: DataFrame, model: str) -> tuple[list[int], np.ndarray]:
+    """``(cell_ids, unit centroids)`` of one model, sorted by cell id."""
+    return centroid_matrices(cells.where(F.col("embedding_model") == model)).get(model, ([], np.zeros((0, 0))))
 
 
 def _as_matrix(series: pd.Series, dim: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,12 +100,12 @@ def nearest_cell(vec: Column, cell_ids: list[int], unit_centroids: np.ndarray) -
     return kernel(vec)
 
 
-def assign_cells(vectors: DataFrame, cells: DataFrame) -> DataFrame:
+def assign_cells(vectors: DataFrame, cells: DataFrame, matrices: dict | None = None) -> DataFrame:
     """Vector rows of models that have cells and of those cells' length, with ``cell_id``."""
-    models = [r[0] for r in cells.select("embedding_model").distinct().collect()]
+    matrices = matrices if matrices is not None else centroid_matrices(cells)
     parts = []
-    for model in sorted(models):
-        ids, mat = centroid_matrix(cells, model)
+    for model in sorted(matrices):
+        ids, mat = matrices[model]
         if not ids:
             continue
         of_model = vectors.where((F.col("embedding_model") == model) & (F.size("embedding") == mat.shape[1]))
@@ -109,12 +118,12 @@ def assign_cells(vectors: DataFrame, cells: DataFrame) -> DataFrame:
     return out
 
 
-def probed_cells(requests: DataFrame, cells: DataFrame, probes: int) -> DataFrame:
+def probed_cells(requests: DataFrame, cells: DataFrame, probes: int, matrices: dict | None = None) -> DataFrame:
     """``query_id, cell_id`` of the ``probes`` cells nearest each request's query vector."""
-    models = [r[0] for r in cells.select("embedding_model").distinct().collect()]
+    matrices = matrices if matrices is not None else centroid_matrices(cells)
     parts = []
-    for model in sorted(models):
-        ids, mat = centroid_matrix(cells, model)
+    for model in sorted(matrices):
+        ids, mat = matrices[model]
         if not ids:
             continue
         reqs = requests.where(F.col("embedding_model") == model).select(
@@ -138,7 +147,8 @@ def probed_cells(requests: DataFrame, cells: DataFrame, probes: int) -> DataFram
 
 
 def probed_search(
-    requests: DataFrame, posts: DataFrame, indexed: DataFrame, cells: DataFrame, probes: int
+    requests: DataFrame, posts: DataFrame, indexed: DataFrame, cells: DataFrame, probes: int,
+    matrices: dict | None = None,
 ) -> DataFrame:
     """Search each request only among vectors of its ``probes`` nearest cells.
 
@@ -146,7 +156,7 @@ def probed_search(
     Hits with a NULL score are dropped; otherwise as exact search.
     """
     live = search.live_requests(requests)
-    probe = probed_cells(live, cells, probes)
+    probe = probed_cells(live, cells, probes, matrices)
     reqs = search.prepared_requests(live)
     # Vectors of the probed cells only: the join on (model, cell) reads those partitions.
     vec = indexed.where(F.col("cell_id").isNotNull()).join(
@@ -183,7 +193,8 @@ def _scored_in_cells(reqs: DataFrame, posts: DataFrame, vec: DataFrame, probe: D
 
 
 def probed_levels(
-    requests: DataFrame, posts: DataFrame, indexed: DataFrame, cells: DataFrame, levels: list[int], top_k: int
+    requests: DataFrame, posts: DataFrame, indexed: DataFrame, cells: DataFrame, levels: list[int], top_k: int,
+    matrices: dict | None = None,
 ) -> DataFrame:
     """Top ``top_k`` non-NULL hits per request for several probe counts in one pass.
 
@@ -195,7 +206,7 @@ def probed_levels(
     from postlens.operators.filters import request_filter_condition
 
     live = search.live_requests(requests)
-    probe = probed_cells(live, cells, max(levels))
+    probe = probed_cells(live, cells, max(levels), matrices)
     reqs = search.prepared_requests(live)
     v = indexed.where(F.col("cell_id").isNotNull()).select(
         "post_id", "embedding_model", "embedding", "cell_id", norm(F.col("embedding")).alias("v_norm")
@@ -231,8 +242,9 @@ def recall_by_probes(requests: DataFrame, posts: DataFrame, vectors: DataFrame,
     exact_scored = search.rank_hits(search.scored_candidates(reqs, posts, vectors), k)
     exact = exact_scored.where(F.col("score").isNotNull()).select("query_id", "id")
     sizes = exact.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"))
-    indexed = assign_cells(vectors, cells)
-    approx = probed_levels(reqs, posts, indexed, cells, levels, k).select("query_id", "probes", "id")
+    matrices = centroid_matrices(cells)
+    indexed = assign_cells(vectors, cells, matrices)
+    approx = probed_levels(reqs, posts, indexed, cells, levels, k, matrices).select("query_id", "probes", "id")
     found = approx.join(exact, ["query_id", "id"], "inner").groupBy("query_id", "probes").agg(
         F.count(F.lit(1)).alias("hit")
     )
@@ -282,8 +294,9 @@ def approximate_search(requests: DataFrame, posts: DataFrame, vectors: DataFrame
     needed = live.select("query_id", "top_k").join(counts, "query_id", "inner").select(
         "query_id", F.least(F.col("top_k"), F.col("candidates")).alias("needed")
     )
-    indexed = assign_cells(vectors, cells)
-    probed = probed_search(live, posts, indexed, cells, probes)
+    matrices = centroid_matrices(cells)
+    indexed = assign_cells(vectors, cells, matrices)
+    probed = probed_search(live, posts, indexed, cells, probes, matrices)
     got = probed.groupBy("query_id").agg(F.count(F.lit(1)).alias("got"))
     status = needed.join(got, "query_id", "left").withColumn("ok", F.coalesce(F.col("got"), F.lit(0)) >= F.col("needed"))
     approx_ok = probed.join(status.where("ok").select("query_id"), "query_id", "left_semi")

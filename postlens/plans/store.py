@@ -26,6 +26,10 @@ from postlens.operators.posts import accepted_records, classify_records, first_r
 from postlens.plans.ledger import LedgerTable, delete_own_folder
 from postlens.schema import POST_COLUMNS, POST_VECTORS, POSTS
 
+# Hash buckets pending posts are staged in, and the rows embedded per commit.
+STAGE_BUCKETS = 64
+ROWS_PER_COMMIT = 500_000
+
 STORED_POSTS = T.StructType(POSTS.fields + [T.StructField("src_file", T.StringType()), T.StructField("row_no", T.LongType())])
 
 
@@ -126,24 +130,32 @@ class PostStore:
 
     # -- embedding -----------------------------------------------------------
 
-    def embed_pending(self, embedder, buckets: int = 8, max_buckets: int | None = None) -> list[str]:
+    def embed_pending(self, embedder, rows_per_commit: int = ROWS_PER_COMMIT, max_commits: int | None = None) -> list[str]:
         """Embed posts lacking a vector of ``embedder.name``; returns the committed batch keys.
 
-        Pending posts are staged once, split into ``buckets`` by a hash of the
-        id, and each bucket is embedded and committed on its own.
+        Pending posts are staged once in hash buckets of their id. Consecutive
+        buckets are grouped into commits of about ``rows_per_commit`` rows;
+        each group is embedded and committed on its own, so a failure keeps
+        the groups already committed and a rerun embeds only what is pending.
         """
         run = uuid.uuid4().hex[:12]
         pending = integrity.pending_posts(self.posts(), self.vectors(), embedder.name)
         stage = f"{self.root}/_staging/embed-{run}"
-        pending.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets))).write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(stage)
+        pending.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(STAGE_BUCKETS))).write.mode(
+            "overwrite"
+        ).partitionBy("bucket").parquet(stage)
         staged = self.spark.read.schema("id string, content string, bucket int").parquet(stage)
+        sizes = sorted((r["bucket"], r["count"]) for r in staged.groupBy("bucket").count().collect())
+        groups: list[list[tuple[int, int]]] = []
+        for bucket, n in sizes:
+            if not groups or sum(c for _, c in groups[-1]) + n > rows_per_commit:
+                groups.append([])
+            groups[-1].append((bucket, n))
         keys = []
-        for b in range(buckets):
-            if max_buckets is not None and b >= max_buckets:
+        for g, group in enumerate(groups):
+            if max_commits is not None and g >= max_commits:
                 break
-            rows = staged.where(F.col("bucket") == b)
+            rows = staged.where(F.col("bucket").isin([b for b, _ in group]))
             vectors = rows.select(
                 F.col("id").alias("post_id"),
                 F.lit(embedder.name).alias("embedding_model"),
@@ -151,12 +163,11 @@ class PostStore:
                 embed_column(F.col("content"), embedder).alias("embedding"),
                 F.current_timestamp().alias("created_at"),
             )
-            key = f"e{run}-{b}"
+            key = f"e{run}-{g}"
             self.vectors_table.write_batch(key, vectors, sort_by=["post_id"])
-            n = self.vectors_table.read_batches([key]).count()
-            self.vectors_table.commit(key, [(f"bucket-{b}", "embedded", n)])
+            self.vectors_table.commit(key, [(f"bucket-{b}", "embedded", n) for b, n in group])
             keys.append(key)
-        if max_buckets is None or max_buckets >= buckets:
+        if max_commits is None or max_commits >= len(groups):
             delete_own_folder(self.spark, stage)
         return keys
 

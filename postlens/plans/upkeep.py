@@ -119,9 +119,10 @@ def assign_vector_cells(spark: SparkSession, root: str, out: str | None = None)
 def probed_cell_search(spark: SparkSession, root: str, probes: int = 8) -> DataFrame:
     """Search each request among the vectors of its ``probes`` nearest cells only."""
     cells = inputs.vector_cells(spark, root)
-    indexed = vector_index.assign_cells(inputs.post_vectors(spark, root), cells)
+    matrices = vector_index.centroid_matrices(cells)
+    indexed = vector_index.assign_cells(inputs.post_vectors(spark, root), cells, matrices)
     return vector_index.probed_search(
-        inputs.search_requests(spark, root), inputs.posts(spark, root), indexed, cells, probes
+        inputs.search_requests(spark, root), inputs.posts(spark, root), indexed, cells, probes, matrices
     )
 
 
