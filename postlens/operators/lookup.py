@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.config import allow_group_limit
 from postlens.functions.formatting import engagement_shown, engagement_sort_key, iso_date
 from postlens.operators.filters import PostFilter, request_filter_condition, with_parsed_bounds
 from postlens.operators.requests import match_requests
@@ -192,6 +193,7 @@ def batch_pages(requests: DataFrame, posts: DataFrame) -> DataFrame:
             selects.where(F.col("row_limit") > 0), posts, REQUEST_KEY, True, ["order_by", "order_direction", "row_limit"]
         )
         null_rank, signed, ident = ordering_columns(F.col("order_by"), F.col("order_direction"))
+        allow_group_limit(requests.sparkSession, int(max_limit))
         w = Window.partitionBy(*REQUEST_KEY).orderBy("_n", "_k", "id")
         ranked = (
             pairs.withColumn("_n", null_rank)

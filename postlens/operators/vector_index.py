@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.config import allow_group_limit
 from postlens.operators import search
 
 # Kernels defined here are shipped to Python workers by value, so workers do
@@ -227,6 +228,7 @@ def probed_levels(
         F.explode(F.filter(level_arr, lambda lv: lv >= F.col("r.cell_rank"))).alias("probes"),
     ).where(F.col("score").isNotNull())
     best = tagged.groupBy("query_id", "probes", "id").agg(F.max("score").alias("score"))
+    allow_group_limit(requests.sparkSession, int(top_k))
     w = Window.partitionBy("query_id", "probes").orderBy(F.col("score").desc(), F.col("id"))
     return best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(int(top_k)))
 

@@ -10,19 +10,20 @@ def write_table(
     df: DataFrame,
     path: str,
     partition_by: list[str] | None = None,
-    cluster_by: list[str] | None = None,
+    range_by: list[str] | None = None,
     sort_by: list[str] | None = None,
     mode: str = "overwrite",
 ) -> None:
     """Write ``df`` as Parquet at ``path``.
 
-    ``cluster_by`` hash-partitions rows on those columns first, so each key
-    lands in one file; ``sort_by`` sorts rows inside each file so that
-    Parquet min/max statistics can skip row groups on lookups.
+    ``range_by`` range-partitions rows on those columns first, so each file
+    holds one key range and a key held by very many rows is spread over
+    several files; ``sort_by`` sorts rows inside each file so that Parquet
+    min/max statistics can skip row groups on lookups.
     """
     out = df
-    if cluster_by:
-        out = out.repartition(*[F.col(c) for c in cluster_by])
+    if range_by:
+        out = out.repartitionByRange(*[F.col(c) for c in range_by])
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     writer = out.write.mode(mode)

@@ -90,16 +90,20 @@ def similar_post_pairs(spark: SparkSession, root: str, threshold: float = 0.95)
 
 
 def build_tag_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the (kind, tag) -> post id index, clustered and sorted by tag, and read it back."""
+    """Write the (kind, tag) -> post id index, range-partitioned and sorted by tag, and read it back."""
     out = out or new_run_dir(spark, "build_tag_index")
-    write_table(text_index.tag_index(inputs.posts(spark, root)), out, cluster_by=["tag"], sort_by=["kind", "tag", "id"])
+    write_table(
+        text_index.tag_index(inputs.posts(spark, root)), out, range_by=["kind", "tag", "id"], sort_by=["kind", "tag", "id"]
+    )
     return read_back(spark, out, ["kind", "tag", "id"])
 
 
 def build_trigram_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the trigram -> post id index, clustered and sorted by trigram, and read it back."""
+    """Write the trigram -> post id index, range-partitioned and sorted by trigram, and read it back."""
     out = out or new_run_dir(spark, "build_trigram_index")
-    write_table(text_index.trigram_index(inputs.posts(spark, root)), out, cluster_by=["trigram"], sort_by=["trigram", "id"])
+    write_table(
+        text_index.trigram_index(inputs.posts(spark, root)), out, range_by=["trigram", "id"], sort_by=["trigram", "id"]
+    )
     return read_back(spark, out, ["trigram", "id"])
 
 

@@ -3,6 +3,9 @@ and lookups run without Python."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from postlens.operators import lookup
 from postlens.plans import lookups, searching, storing
 from tests.conftest import scale
 
@@ -42,3 +45,12 @@ def test_scan_reads_only_needed_columns(spark):
 def test_search_uses_broadcast_requests(spark):
     text = plan(searching.search_request_hits(spark, scale("sf0.01")))
     assert "BroadcastHashJoin" in text or "BroadcastNestedLoopJoin" in text
+
+
+def test_large_pages_keep_the_partial_top_k(spark):
+    from postlens.plans import inputs
+
+    root = scale("sf0.01")
+    requests = inputs.lookup_requests(spark, root).withColumn("row_limit", F.lit(5000))
+    pages = lookup.batch_pages(requests, inputs.posts(spark, root))
+    assert "WindowGroupLimit" in plan(pages)
