@@ -12,7 +12,7 @@ from postlens.operators import answers, integrity, lookup, search
 from postlens.operators.embedding import embed_column
 from postlens.operators.posts import bad_records
 from postlens.plans import inputs
-from postlens.plans.ledger import COMMIT_SCHEMA, LedgerTable
+from postlens.plans.ledger import COMMIT_SCHEMA, LedgerTable, path_exists
 from postlens.plans.storing import active_embedder
 from postlens.plans.store import PostStore
 from postlens.plans.tables import write_table
@@ -117,10 +117,20 @@ def stream_lookup_requests(spark: SparkSession, root: str, out: str | None = Non
 
 
 def stream_searches(spark: SparkSession, requests: DataFrame, posts: DataFrame, vectors: DataFrame, out: str) -> DataFrame:
+    """Answer search requests as they arrive.
+
+    Posts and vectors are fixed while requests stream, so they are joined on
+    id once and written; each micro-batch then only broadcasts its requests
+    against that table and shuffles narrow (request, post, score) rows.
+    """
     table = LedgerTable(spark, f"{out}/hits", HITS)
+    joined_path = f"{out}/posts_with_vectors"
+    if not path_exists(spark, f"{joined_path}/_SUCCESS"):
+        write_table(search.posts_with_vectors(posts, vectors), joined_path, partition_by=["embedding_model"])
+    joined = spark.read.parquet(joined_path)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        write_once(table, epoch_id, search.search_hits(batch, posts, vectors))
+        write_once(table, epoch_id, search.search_hits(batch, posts, vectors, joined=joined))
 
     run_until_idle(requests, handle, f"{out}/_checkpoint")
     return table.read()
