@@ -228,3 +228,21 @@ probe AS (
 SELECT query_id, CAST(rank AS INT) AS rank, id, p.link, p.content, """ + iso_date_sql("p.date") + """ AS date,
        p.retweets, p.favorites, round(score, 4) AS similarity
 FROM ranked JOIN posts p USING (id) WHERE rank <= top_k"""
+
+
+def hashtags_via_tag_index(spark: SparkSession, root: str, tags=("TownHall", "Jobs")) -> DataFrame:
+    """Ids of posts carrying any of ``tags``, answered from the tag index instead of a scan of posts."""
+    index = text_index.tag_index(inputs.posts(spark, root))
+    return text_index.ids_with_any_tag(index, "hashtag", tags)
+
+
+def substring_via_trigram_index(spark: SparkSession, root: str, needle: str = "Border Wall") -> DataFrame:
+    """Ids of posts containing ``needle`` (ignoring case), found through the trigram index and rechecked."""
+    posts = inputs.posts(spark, root)
+    return text_index.substring_via_index(text_index.trigram_index(posts), posts, needle)
+
+
+HASHTAGS_VIA_TAG_INDEX_SQL = POSTS_CTE + """
+SELECT id FROM posts WHERE coalesce(list_has_any(hashtags, ['TownHall', 'Jobs']), false)"""
+
+SUBSTRING_VIA_TRIGRAM_INDEX_SQL = SUBSTRING_SEARCH_SQL
