@@ -142,6 +142,7 @@ def fetch_by_ids(posts: DataFrame, ids: list[str], flt: PostFilter | None = None
         return posts.limit(0).select(F.lit(0).alias("position"), *posts.columns)
     flt = PostFilter(**{**(flt or PostFilter()).__dict__, "ids": tuple(ids)})
     spark = posts.sparkSession
+    # The caller's own id list, already held in memory, is the broadcast side.
     wanted = spark.createDataFrame([(i, v) for i, v in enumerate(ids)], "pos int, id string")
     hits = posts.where(flt.condition()).join(F.broadcast(wanted), "id")
     return hits.withColumn("position", F.row_number().over(Window.orderBy("pos"))).drop("pos")

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from postlens.config import allow_group_limit
 from postlens.operators import search
+from postlens.operators.requests import request_chunks
 
 # Kernels defined here are shipped to Python workers by value, so workers do
 # not need this package installed.
@@ -34,6 +35,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_CELLS = 65_536
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out
+
+
 def centroid_matrices(cells: DataFrame) -> dict[str, tuple[list[int], np.ndarray]]:
     """Per model, ``(cell_ids, unit centroids)`` sorted by cell id, collected once after a size check."""
     distinct = cells.select("embedding_model", "cell_id", "centroid").distinct()
@@ -159,7 +167,8 @@ def probed_search(
     live = search.live_requests(requests)
     probe = probed_cells(live, cells, probes, matrices)
     reqs = search.prepared_requests(live)
-    # Vectors of the probed cells only: the join on (model, cell) reads those partitions.
+    # Vectors of the probed cells only. The broadcast side has at most one row
+    # per cell, and the cell count is checked in centroid_matrices.
     vec = indexed.where(F.col("cell_id").isNotNull()).join(
         F.broadcast(probe.select("q_model", "cell_id").distinct()),
         (indexed["embedding_model"] == F.col("q_model")) & (indexed["cell_id"] == probe["cell_id"]),
@@ -186,11 +195,12 @@ def _scored_in_cells(reqs: DataFrame, posts: DataFrame, vec: DataFrame, probe: D
         & (F.col("p.cell_id") == F.col("r.probe_cell"))
         & request_filter_condition("r", "p", with_ids=False)
     )
-    pairs = pv.alias("p").join(F.broadcast(r.alias("r")), cond, "inner")
-    score = cosine_with_norms(F.col("p.embedding"), F.col("p.v_norm"), F.col("r.query_embedding"), F.col("r.q_norm"))
-    return pairs.select(F.col("r.query_id"), F.col("r.top_k"), F.col("p.id"), score.alias("score")).groupBy(
-        "query_id", "id"
-    ).agg(F.max("score").alias("score"), F.max("top_k").alias("top_k"))
+    parts = []
+    for chunk in request_chunks(r, ["query_id", "probe_cell"]):
+        pairs = pv.alias("p").join(F.broadcast(chunk.alias("r")), cond, "inner")
+        score = cosine_with_norms(F.col("p.embedding"), F.col("p.v_norm"), F.col("r.query_embedding"), F.col("r.q_norm"))
+        parts.append(pairs.select(F.col("r.query_id"), F.col("r.top_k"), F.col("p.id"), score.alias("score")))
+    return _union(parts).groupBy("query_id", "id").agg(F.max("score").alias("score"), F.max("top_k").alias("top_k"))
 
 
 def probed_levels(
@@ -220,13 +230,16 @@ def probed_levels(
         & (F.col("p.cell_id") == F.col("r.probe_cell"))
         & request_filter_condition("r", "p", with_ids=False)
     )
-    pairs = pv.alias("p").join(F.broadcast(r.alias("r")), cond, "inner")
-    score = cosine_with_norms(F.col("p.embedding"), F.col("p.v_norm"), F.col("r.query_embedding"), F.col("r.q_norm"))
     level_arr = F.array(*[F.lit(int(x)) for x in levels])
-    tagged = pairs.select(
-        F.col("r.query_id"), F.col("p.id"), score.alias("score"),
-        F.explode(F.filter(level_arr, lambda lv: lv >= F.col("r.cell_rank"))).alias("probes"),
-    ).where(F.col("score").isNotNull())
+    parts = []
+    for chunk in request_chunks(r, ["query_id", "probe_cell"]):
+        pairs = pv.alias("p").join(F.broadcast(chunk.alias("r")), cond, "inner")
+        score = cosine_with_norms(F.col("p.embedding"), F.col("p.v_norm"), F.col("r.query_embedding"), F.col("r.q_norm"))
+        parts.append(pairs.select(
+            F.col("r.query_id"), F.col("p.id"), score.alias("score"),
+            F.explode(F.filter(level_arr, lambda lv: lv >= F.col("r.cell_rank"))).alias("probes"),
+        ))
+    tagged = _union(parts).where(F.col("score").isNotNull())
     best = tagged.groupBy("query_id", "probes", "id").agg(F.max("score").alias("score"))
     allow_group_limit(requests.sparkSession, int(top_k))
     w = Window.partitionBy("query_id", "probes").orderBy(F.col("score").desc(), F.col("id"))
@@ -289,10 +302,11 @@ def approximate_search(requests: DataFrame, posts: DataFrame, vectors: DataFrame
         "ts_from", "ts_to", "mentions_contains", "hashtags_contains", "min_retweets", "min_favorites",
     )
     cond = (F.col("p.embedding_model") == F.col("r.q_model")) & request_filter_condition("r", "p", False)
-    counts = (
-        pm.alias("p").join(F.broadcast(reqs.alias("r")), cond, "inner")
-        .groupBy(F.col("r.query_id").alias("query_id")).agg(F.count(F.lit(1)).alias("candidates"))
-    )
+    matched = _union([
+        pm.alias("p").join(F.broadcast(chunk.alias("r")), cond, "inner").select(F.col("r.query_id").alias("query_id"))
+        for chunk in request_chunks(reqs, ["query_id"])
+    ])
+    counts = matched.groupBy("query_id").agg(F.count(F.lit(1)).alias("candidates"))
     needed = live.select("query_id", "top_k").join(counts, "query_id", "inner").select(
         "query_id", F.least(F.col("top_k"), F.col("candidates")).alias("needed")
     )

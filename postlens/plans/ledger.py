@@ -81,7 +81,7 @@ class LedgerTable:
             return self.spark.createDataFrame([], self.schema)
         data = self._data()
         done = self.commits().select("batch").distinct()
-        return data.join(F.broadcast(done), "batch", "left_semi").select(*cols)
+        return data.join(done, "batch", "left_semi").select(*cols)
 
     def read_batches(self, keys: list[str]) -> DataFrame:
         cols = [f.name for f in self.schema.fields]
