@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from postlens.operators import integrity
 from postlens.operators.embedding import embed_column
-from postlens.operators.posts import accepted_records, classify_records, first_record_per_id
+from postlens.operators.posts import file_summary, first_record_per_id, normalize_records
 from postlens.plans.ledger import LedgerTable, delete_own_folder
 from postlens.schema import POST_COLUMNS, POST_VECTORS, POSTS
 
@@ -112,8 +112,14 @@ class PostStore:
         for n, files in enumerate(batches):
             key = _batch_key(files)
             scope = records.where(F.col("src_file").isin(files))
+            # One row per file of the batch: its verdict decides the whole file.
+            verdicts = {r["src_file"]: r["first_bad_row"] for r in file_summary(scope).collect()}
+            rejected = sorted(f for f, bad in verdicts.items() if bad is not None)
+            if rejected:
+                names = self.spark.createDataFrame([(f,) for f in rejected], "src_file string")
+                scope = scope.join(names, "src_file", "left_anti")
             existing = self.posts().select("id")
-            fresh = first_record_per_id(accepted_records(scope)).join(existing, "id", "left_anti")
+            fresh = first_record_per_id(normalize_records(scope)).join(existing, "id", "left_anti")
             stored = fresh.withColumn("raw_payload", F.lit("{}")).select(*[f.name for f in STORED_POSTS.fields])
             self.posts_table.write_batch(key, stored, sort_by=["date"])
             if stop_before_commit and n == len(batches) - 1:
@@ -121,9 +127,7 @@ class PostStore:
             written = self.posts_table.read_batches([key])
             counts = written.groupBy("src_file").agg(F.count(F.lit(1)).alias("n")).collect()
             per_file = {r["src_file"]: r["n"] for r in counts}
-            rejected = classify_records(scope).where(F.col("reason").isNotNull()).select("src_file").distinct()
-            bad = {r[0] for r in rejected.collect()}
-            units = [(f, "rejected" if f in bad else "loaded", per_file.get(f, 0)) for f in files]
+            units = [(f, "rejected" if f in rejected else "loaded", per_file.get(f, 0)) for f in files]
             self.posts_table.commit(key, units)
             added += sum(per_file.values())
         return added
