@@ -120,8 +120,23 @@ def request_filter_condition(req: str, post: str, with_ids: bool) -> Column:
     return reduce(lambda a, b: a & b, conds)
 
 
+# Bounds that no post date can meet, standing in for a bound that does not parse.
+NEVER_FROM = "9999-12-31 23:59:59"
+NEVER_TO = "0001-01-01 00:00:00"
+
+
 def with_parsed_bounds(requests):
-    """Add ``ts_from`` and ``ts_to``, the parsed date bounds of each request row."""
-    return requests.withColumn("ts_from", bound_timestamp(F.col("date_from"))).withColumn(
-        "ts_to", bound_timestamp(F.col("date_to"))
+    """Add ``ts_from`` and ``ts_to``, the parsed date bounds of each request row.
+
+    A bound that is set but does not parse keeps no post, rather than
+    dropping the bound.
+    """
+
+    def parsed(text, never):
+        return F.when(
+            F.coalesce(text, F.lit("")) != F.lit(""), F.coalesce(text.try_cast("timestamp"), F.lit(never).cast("timestamp"))
+        )
+
+    return requests.withColumn("ts_from", parsed(F.col("date_from"), NEVER_FROM)).withColumn(
+        "ts_to", parsed(F.col("date_to"), NEVER_TO)
     )

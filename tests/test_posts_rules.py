@@ -175,3 +175,16 @@ def test_restart_after_half_written_batch(spark, out_dir):
     assert sorted(tuple(r) for r in store.posts().collect()) == once
     statuses = {r["unit"]: r["status"] for r in store.posts_table.commits().collect()}
     assert statuses["f2.csv"] == "rejected"
+
+
+def test_unparseable_bound_keeps_nothing(spark, posts):
+    # Made-up requests: one with a malformed date bound, one with none.
+    reqs = spark.createDataFrame(
+        [("b", 0, "count", [], "not a date", None, [], [], None, None, None, "desc", 50),
+         ("b", 1, "count", [], "", None, [], [], None, None, None, "desc", 50)],
+        "batch_id string, op_index int, operation string, ids array<string>, date_from string, date_to string, "
+        "mentions_contains array<string>, hashtags_contains array<string>, min_retweets bigint, "
+        "min_favorites bigint, order_by string, order_direction string, row_limit int",
+    )
+    got = {r["op_index"]: r["matches"] for r in lookup.filter_matches(reqs, posts).collect()}
+    assert got == {0: 0, 1: 5}
