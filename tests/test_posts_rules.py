@@ -188,3 +188,18 @@ def test_unparseable_bound_keeps_nothing(spark, posts):
     )
     got = {r["op_index"]: r["matches"] for r in lookup.filter_matches(reqs, posts).collect()}
     assert got == {0: 0, 1: 5}
+
+
+def test_tag_requests_count_each_post_once(spark, posts):
+    # Made-up requests whose tags a post can share more than once.
+    reqs = spark.createDataFrame(
+        [("b", 0, "count", [], None, None, ["ann", "bob", "bob"], [], None, None, None, "desc", 50),
+         ("b", 1, "count", [], None, None, [], ["Trade", "trade", "Jobs"], None, None, None, "desc", 50),
+         ("b", 2, "count", [], None, None, ["bob"], ["Jobs"], None, None, None, "desc", 50),
+         ("b", 3, "count", ["1", "2", "1"], None, None, ["bob"], [], None, None, None, "desc", 50)],
+        "batch_id string, op_index int, operation string, ids array<string>, date_from string, date_to string, "
+        "mentions_contains array<string>, hashtags_contains array<string>, min_retweets bigint, "
+        "min_favorites bigint, order_by string, order_direction string, row_limit int",
+    )
+    got = {r["op_index"]: r["matches"] for r in lookup.filter_matches(reqs, posts).collect()}
+    assert got == {0: 2, 1: 3, 2: 0, 3: 1}
