@@ -203,3 +203,25 @@ def test_tag_requests_count_each_post_once(spark, posts):
     )
     got = {r["op_index"]: r["matches"] for r in lookup.filter_matches(reqs, posts).collect()}
     assert got == {0: 2, 1: 3, 2: 0, 3: 1}
+
+
+def test_large_request_tables_take_the_equi_join_paths(spark, posts):
+    from postlens.operators.requests import match_requests
+
+    # Made-up requests covering ids, tags, both and neither.
+    reqs = spark.createDataFrame(
+        [("b", i, ids, ments, tags, rt) for i, (ids, ments, tags, rt) in enumerate([
+            ([], [], [], None), (["1", "2", "1"], [], [], None), ([], ["ann", "bob"], [], None),
+            ([], [], ["Trade", "trade", "Jobs"], None), (["1"], ["bob"], [], None), ([], ["bob"], ["Jobs"], 0),
+            ([], [], [], 10),
+        ])],
+        "batch_id string, op_index int, ids array<string>, mentions_contains array<string>, "
+        "hashtags_contains array<string>, min_retweets bigint",
+    ).selectExpr("*", "CAST(NULL AS STRING) AS date_from", "'2030-01-01' AS date_to", "CAST(NULL AS BIGINT) AS min_favorites")
+
+    def pairs(limit):
+        got = match_requests(reqs, posts, ["batch_id", "op_index"], True, limit=limit)
+        return sorted((r["op_index"], r["id"]) for r in got.collect())
+
+    assert pairs(1) == pairs(1000)
+    assert len(pairs(1)) == 5 + 2 + 2 + 3 + 1 + 0 + 3
