@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.config import new_run_dir
-from postlens.llm import decontamination, language_id, mixing, pii, quality, sharding, simhash, url_filter, warc
+from postlens.llm import decontamination, language_id, mixing, pii, quality, sharding, simhash, suffix_dedup, url_filter, warc
 from postlens.llm.shared import stored
 
 #: Sites with a fixed verdict; the longest fitting rule decides.
@@ -128,3 +128,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(kinds), 256).alias("base_sha256"),
         listed([*kinds, pii.SECRET]).alias("spans"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once strings of 50 bytes that earlier documents hold are cut."""
+    found = suffix_dedup.without_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
