@@ -14,8 +14,6 @@ grows with the logarithm of the input.
 
 from __future__ import annotations
 
-from functools import partial
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +48,7 @@ def source_targets(sizes: list[tuple[str | None, int]], weights: tuple[float, ..
     return targets
 
 
-def round_pairs(group: pd.DataFrame, *, last: bool) -> pd.DataFrame:
+def round_pairs(group: pd.DataFrame, last: bool) -> pd.DataFrame:
     """Decide all documents of a group but one; with ``last``, that one too."""
     group = group.sort_values(["size", "row_id"], ascending=False, ignore_index=True)
     size, draw = group["size"].tolist(), group["draw"].tolist()
@@ -118,8 +116,11 @@ def mix(
     decided, parts = [], max((-(-rows // GROUP_ROWS) for *_, rows in totals), default=1)
     while True:
         last = parts <= 1
-        rounded = state.groupBy("source", "part").applyInPandas(partial(round_pairs, last=last), _SCHEMA)
-        state = stored(rounded, "rounded")
+
+        def decide(group: pd.DataFrame) -> pd.DataFrame:
+            return round_pairs(group, last)  # pickled before the next round changes it
+
+        state = stored(state.groupBy("source", "part").applyInPandas(decide, _SCHEMA), "rounded")
         is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
         decided.append(state.where(~is_open))
         if last:

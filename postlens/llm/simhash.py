@@ -152,7 +152,7 @@ def near_links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     for depth in range(3):
         node = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("pattern")
         members = members.select("fingerprint", F.explode(_masks(parents)).alias("mask")).select("mask", node, "fingerprint")
-        parents = [c for m in parents for c in child_masks(m)]
+        parents = sorted({c for m in parents for c in child_masks(m)})
         sizes = members.groupBy("mask", "pattern").count()
         full = stored(sizes.where(F.col("count") > NODE_SIZE).drop("count"), "full-nodes")
         last = depth == 2 or full.isEmpty()

@@ -36,8 +36,8 @@ class UrlRule:
     def regex(self) -> str:
         if self.site:
             return r"(?:[^/]*\.)?" + re.escape(self.text)
-        run = ".*" if "/" in self.text else "[^/]*"
-        parts = {"*": run, "^": "(?:^|$|[^A-Za-z0-9])"}
+        run, edge = (".*", "[^A-Za-z0-9]") if "/" in self.text else ("[^/]*", "[^A-Za-z0-9/]|(?=/)")
+        parts = {"*": run, "^": f"(?:^|$|{edge})"}
         return run + "".join(parts.get(c) or re.escape(c) for c in self.text)
 
     def tokens(self) -> list[str]:
