@@ -119,9 +119,10 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
             known = np.repeat(many, size)
             key = np.where(known, anchor ^ (row + 1) * 0x5851F42D4C957F2D, anchor)
             tell = start[many]
-            columns = [np.concatenate([c, c[tell]]) for c in (key, anchor, ids[row], texts[row])]
-            columns[0][len(key) :] = anchor[tell]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.concatenate([known, np.zeros(len(tell), bool)]))], ["key", "anchor", "doc_id", "text_hash", "known"])
+            known, row = np.append(known, np.zeros(len(tell), bool)), np.append(row, row[tell])
+            columns = [np.append(key, anchor[tell]), np.append(anchor, anchor[tell]), ids[row], texts[row], known]
+            by_document = np.argsort(row, kind="stable")  # equal ids side by side compress well
+            yield pa.RecordBatch.from_arrays([pa.array(c[by_document]) for c in columns], ["key", "anchor", "doc_id", "text_hash", "known"])
 
     rows = docs.mapInArrow(emit, "key long, anchor long, doc_id long, text_hash long, known boolean")
 
