@@ -21,17 +21,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The first fence: three backticks and a lower-case json tag, any white space
-# and one optional line break, then everything up to the next three backticks.
-FENCE = r"(?sU)```json[\s\x1c-\x1f]*\n?(.*?)```"
+FENCE = "```"
+TAG = f"{FENCE}json"
 EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
 def json_block(text: Column) -> Column:
     """The trimmed text of the first ``json`` code block; NULL when there is none."""
-    return F.when(text.rlike(FENCE), F.regexp_replace(F.regexp_extract(text, FENCE, 1), EDGE_SPACE, ""))
+    start = F.locate(TAG, text)
+    rest = F.substring(text, start + len(TAG), F.length(text))
+    closed = (start > 0) & F.contains(rest, F.lit(FENCE))
+    return F.when(closed, F.regexp_replace(F.substring_index(rest, FENCE, 1), EDGE_SPACE, ""))
 
 
 def strict_json(block: Column) -> Column:

@@ -16,10 +16,11 @@ TAG_SEPARATOR = r"(?U)[\s\x1c-\x1f]+"
 
 # A post date: four-digit year, then month and day, white space, then
 # hour:minute:second; every field after the year has one or two digits.
-DATE_SHAPE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?U)[\s\x1c-\x1f]+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+DATE_SHAPE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?U)[\s\x1c-\x1f]+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 # An optionally signed integer, nothing else.
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
+
 
 def parse_tags(field: Column, marker: str) -> Column:
     """Split a tag field on white space and strip ``marker`` from both ends of each token.
@@ -64,11 +65,6 @@ def parse_count(field: Column) -> Column:
     return F.when(F.coalesce(field.rlike(INTEGER_SHAPE), F.lit(False)), field.try_cast("int"))
 
 
-def count_is_valid(field: Column) -> Column:
-    """True when a count field is NULL, empty, or an optionally signed 32-bit integer."""
-    return field.isNull() | (field == F.lit("")) | parse_count(field).isNotNull()
-
-
 def empty_to_null(field: Column) -> Column:
     """Empty text becomes NULL."""
     return F.nullif(field, F.lit(""))

@@ -21,14 +21,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bound_timestamp(text: Column) -> Column:
-    """A date bound as a UTC timestamp: NULL or empty text means no bound.
-
-    ISO dates are read as UTC midnight; date-times may use ``T`` or a space.
-    """
-    return F.when(F.coalesce(text, F.lit("")) != F.lit(""), text.try_cast("timestamp"))
-
-
 def any_shared(values: Column, wanted: Column) -> Column:
     """True when the two arrays share an element; a NULL array never matches."""
     return F.coalesce(F.arrays_overlap(values, wanted), F.lit(False))

@@ -8,11 +8,6 @@ from postlens.operators import posts as post_ops
 from postlens.plans import inputs
 
 
-def load_post_exports_view(spark: SparkSession, root: str) -> DataFrame:
-    """The posts table the export load produces, computed without writing."""
-    return inputs.posts(spark, root)
-
-
 def normalize_post_records(spark: SparkSession, root: str) -> DataFrame:
     """Every good export record typed, repeats and rejected files included."""
     return post_ops.normalize_records(inputs.export_records(spark, root))

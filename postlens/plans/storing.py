@@ -72,7 +72,7 @@ def read_posts_in_range(spark: SparkSession, path: str, date_from: str | None, d
         cond = cond & (F.col("year") >= F.year(lo)) & (F.col("date") >= lo)
     if date_to:
         hi = F.lit(date_to).try_cast("timestamp")
-        cond = cond & (F.col("year") <= F.year(hi)) & (F.col("date") < hi)
+        cond = cond & (F.col("year") <= F.year(hi - F.expr("INTERVAL 1 MICROSECOND"))) & (F.col("date") < hi)
     return df.where(cond)
 
 
