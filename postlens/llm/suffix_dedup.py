@@ -4,7 +4,8 @@ Every 50-byte string of a text is filed under one anchor: of the 16-byte strings
 inside it, the one with the smallest hash. Equal strings have equal anchors at the
 same offset, so texts can be cut into short pieces around their anchors, and only
 pieces with a common anchor need comparing. A first pass finds the anchors that
-two documents or more hold; the rest of the text takes no further part.
+two documents or more hold; the rest of the text takes no further part, and
+neither do whole copies of smaller documents.
 
 The pieces of one anchor are then sorted all at once, column by column from the
 right. Each round puts one more symbol in front of every piece, which updates the
@@ -39,15 +40,16 @@ _BLOCK = 1 << 17
 
 
 def anchor_hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the 16 bytes that start at each place."""
+    """A 64-bit hash of the ``ANCHOR`` bytes that start at each place."""
     words = np.empty(len(data) - 7, np.uint64)
     for shift in range(8):
         words[shift::8] = np.frombuffer(data, "<u8", (len(data) - shift) // 8, shift)
-    mixed = words[8:] * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(32)
-    mixed = (mixed + words[:-8]) * np.uint64(0xD6E8FEB86659FD93)
-    mixed ^= mixed >> np.uint64(32)
-    return mixed * np.uint64(0xD6E8FEB86659FD93)
+    count = len(data) - ANCHOR + 1
+    mixed = words[:count]
+    for offset in (8, ANCHOR - 8):
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) + words[offset : offset + count]
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ mixed >> np.uint64(29)
 
 
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -205,6 +207,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from judged(rest)
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text_hash)`` of the documents whose whole text a smaller document holds."""
+    texts = docs.select("doc_id", "text_hash", F.xxhash64(F.lit(1), "text").alias("second_hash"))
+    same = ["text_hash", "second_hash"]
+    first = texts.groupBy(same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return texts.join(stored(first, "copied-texts"), same).where("doc_id > first_id").select("doc_id", "text_hash").distinct()
+
+
 def removed_bytes(text: bytes, starts, marks) -> np.ndarray:
     """A mask of the bytes of ``text`` that marked strings cover."""
     covered = np.zeros(len(text) + 1, np.int32)
@@ -228,19 +238,23 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     long = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= MATCH))
     shared = stored(_shared_anchors(long), "shared-anchors")
-    pieces = long.join(shared, ["doc_id", "text_hash"]).mapInArrow(_cut, _PIECE_DDL)
+    copies = stored(_copies(long), "copies")
+    originals = shared.join(copies, ["doc_id", "text_hash"], "left_anti")
+    pieces = long.join(originals, ["doc_id", "text_hash"]).mapInArrow(_cut, _PIECE_DDL)
     marked = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "doc_id long, text_hash long, start long, marks long")
     marks = stored(marked.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "marks")).alias("found")), "repeats")
+    whole = copies.select("*", F.lit(None).cast(marks.schema["found"].dataType).alias("found"), F.lit(True).alias("is_copy"))
+    judged = marks.withColumn("is_copy", F.lit(False)).union(whole)
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
-    def remove(texts: pd.Series, starts: pd.Series, marks: pd.Series) -> pd.DataFrame:
+    def remove(texts: pd.Series, copied: pd.Series, starts: pd.Series, marks: pd.Series) -> pd.DataFrame:
         out = []
-        for text, start, mark in zip(texts, starts, marks, strict=True):
+        for text, copy, start, mark in zip(texts, copied, starts, marks, strict=True):
             data = text.encode()
-            gone = removed_bytes(data, [] if start is None else start, mark)
+            gone = np.full(len(data), copy) if copy or start is None else removed_bytes(data, start, mark)
             spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
             out.append((len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    result = rows.join(marks, ["doc_id", "text_hash"], "left")
-    return result.select("doc_id", remove("text", "found.start", "found.marks").alias("r")).select("doc_id", "r.*")
+    result = rows.join(judged, ["doc_id", "text_hash"], "left")
+    return result.select("doc_id", remove("text", F.coalesce("is_copy", F.lit(False)), "found.start", "found.marks").alias("r")).select("doc_id", "r.*")
