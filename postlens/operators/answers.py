@@ -77,3 +77,33 @@ def verify_citations(citations: DataFrame, posts: DataFrame) -> DataFrame:
             & F.coalesce(F.col("favorites") == F.col("post_favorites"), F.lit(False))
         ).alias("counts_match"),
     )
+
+
+def grade_answers(replies: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per reply: is its answer valid, and does it keep the rules for answers?
+
+    The answer must repeat the text before its block, cite a post unless it counts
+    none, cite only true evidence, and count at least the posts it cites. The four
+    marks are NULL for invalid answers, which never pass.
+    """
+    parsed = parsed_answers(replies)
+    checked = F.col("found") & F.col("content_matches") & F.col("counts_match")
+    evidence = verify_citations(explode_citations(replies), posts).groupBy("reply_id").agg(F.every(checked).alias("holds"))
+    v, text = F.col("v"), F.col("reply_text")
+    before = F.regexp_replace(F.substring_index(text, A.TAG, 1), A.EDGE_SPACE, "")
+    ids = F.transform(A.citations(v), lambda t: F.try_variant_get(t, "$.id", "string"))
+    cited = F.coalesce(F.size(F.array_distinct(ids)), F.lit(0))
+    count = A.integer_value(A.field(v, "count"))
+    marks = {
+        "repeats_text": F.contains(F.try_variant_get(v, "$.answer", "string"), before),
+        "cites_posts": (cited > 0) | (count == 0),
+        "evidence_holds": F.coalesce("holds", F.lit(True)),
+        "count_fits": count >= cited,
+    }
+    graded = parsed.join(evidence, "reply_id", "left").select(
+        "reply_id", "valid", *(F.when(F.col("valid"), mark).alias(name) for name, mark in marks.items())
+    )
+    passed = F.col("valid")
+    for name in marks:
+        passed = passed & F.col(name)
+    return graded.withColumn("passed", F.coalesce(passed, F.lit(False)))

@@ -38,18 +38,17 @@ def with_all_fields(records: DataFrame) -> DataFrame:
     return records
 
 
-def failing_field(records: DataFrame) -> Column:
-    """The first field that fails typing, in the order date, retweets, favorites; NULL if none."""
+def failing_field(records: DataFrame, required: tuple[str, ...] = ()) -> Column:
+    """The first field that fails typing, in the order date, retweets, favorites, or a ``required``
+    field without a value; NULL if none."""
     date_ok = parse_post_date(F.col("date")).isNotNull()
     rt = F.col("retweets")
     fav = F.col("favorites")
     rt_ok = rt.isNull() | (rt == "") | parse_count(rt).isNotNull()
     fav_ok = fav.isNull() | (fav == "") | parse_count(fav).isNotNull()
-    return (
-        F.when(~date_ok, F.lit("date"))
-        .when(~rt_ok, F.lit("retweets"))
-        .when(~fav_ok, F.lit("favorites"))
-    )
+    absent = [F.when(F.col(name).isNull(), F.lit(name)) for name in required]
+    failed = F.when(~date_ok, F.lit("date")).when(~rt_ok, F.lit("retweets")).when(~fav_ok, F.lit("favorites"))
+    return F.coalesce(failed, *absent) if absent else failed
 
 
 def typed_fields() -> list[Column]:
@@ -67,10 +66,10 @@ def typed_fields() -> list[Column]:
     ]
 
 
-def classify_records(records: DataFrame) -> DataFrame:
+def classify_records(records: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
     """Every record with ``reason``: the failing field, or NULL for a good record."""
     records = with_all_fields(records)
-    return records.select("src_file", "row_no", *EXPORT_FIELDS, failing_field(records).alias("reason"))
+    return records.select("src_file", "row_no", *EXPORT_FIELDS, failing_field(records, required).alias("reason"))
 
 
 def bad_records(records: DataFrame) -> DataFrame:
@@ -87,10 +86,10 @@ def normalize_records(records: DataFrame) -> DataFrame:
     )
 
 
-def file_summary(records: DataFrame) -> DataFrame:
+def file_summary(records: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
     """Per export file: ``records`` and ``first_bad_row`` (NULL when every record is good)."""
     return (
-        classify_records(records)
+        classify_records(records, required)
         .groupBy("src_file")
         .agg(
             F.count(F.lit(1)).alias("records"),

@@ -26,3 +26,8 @@ def answer_citations(spark: SparkSession, root: str) -> DataFrame:
 def verify_answer_citations(spark: SparkSession, root: str) -> DataFrame:
     """Every citation checked against the posts table."""
     return answers.verify_citations(answer_citations(spark, root), inputs.posts(spark, root))
+
+
+def grade_agent_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Every reply graded against the rules for answers."""
+    return answers.grade_answers(inputs.agent_replies(spark, root), inputs.posts(spark, root))

@@ -13,6 +13,11 @@ def export_records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "post_export")
 
 
+def export_files(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered CSV files, one row each: ``file_path`` and the whole text, ``body``."""
+    return read_table(spark, root, "export_files")
+
+
 def posts(spark: SparkSession, root: str) -> DataFrame:
     """The posts table as the export load defines it, computed from the records."""
     return posts_from_records(export_records(spark, root))

@@ -94,9 +94,11 @@ class PostStore:
         return sorted(r[0] for r in names.collect())
 
     def load_exports(self, records: DataFrame, files_per_batch: int | None = None, max_batches: int | None = None,
-                     stop_before_commit: bool = False) -> int:
+                     stop_before_commit: bool = False, required: tuple[str, ...] = ()) -> int:
         """Append posts from export records; returns the number of posts added.
 
+        A record that lacks a ``required`` field is bad, like one that fails typing.
+
         ``max_batches`` stops after that many batches, and ``stop_before_commit``
         stops after writing the last batch's data but before its commit; both
         exist to exercise restarts.
@@ -113,7 +115,7 @@ class PostStore:
             key = _batch_key(files)
             scope = records.where(F.col("src_file").isin(files))
             # One row per file of the batch: its verdict decides the whole file.
-            verdicts = {r["src_file"]: r["first_bad_row"] for r in file_summary(scope).collect()}
+            verdicts = {r["src_file"]: r["first_bad_row"] for r in file_summary(scope, required).collect()}
             rejected = sorted(f for f, bad in verdicts.items() if bad is not None)
             if rejected:
                 names = self.spark.createDataFrame([(f,) for f in rejected], "src_file string")

@@ -65,15 +65,35 @@ def partition_posts_by_year(spark: SparkSession, root: str, out: str | None = No
 def read_posts_in_range(spark: SparkSession, path: str, date_from: str | None, date_to: str | None) -> DataFrame:
     """Read a year-partitioned posts table for ``date_from <= date < date_to``, touching only
     the years the range overlaps."""
-    df = spark.read.parquet(path)
     cond = F.lit(True)
     if date_from:
-        lo = F.lit(date_from).try_cast("timestamp")
-        cond = cond & (F.col("year") >= F.year(lo)) & (F.col("date") >= lo)
+        cond = cond & (F.col("date") >= F.lit(date_from).try_cast("timestamp"))
     if date_to:
-        hi = F.lit(date_to).try_cast("timestamp")
-        cond = cond & (F.col("year") <= F.year(hi - F.expr("INTERVAL 1 MICROSECOND"))) & (F.col("date") < hi)
-    return df.where(cond)
+        cond = cond & (F.col("date") < F.lit(date_to).try_cast("timestamp"))
+    return read_overlapping_years(spark, path, date_from, date_to).where(cond)
+
+
+def read_overlapping_years(spark: SparkSession, path: str, date_from: str | None, date_to: str | None) -> DataFrame:
+    """All posts of the years that ``date_from <= date < date_to`` overlaps, by a partition filter."""
+    cond = F.lit(True)
+    if date_from:
+        cond = cond & (F.col("year") >= F.year(F.lit(date_from).try_cast("timestamp")))
+    if date_to:
+        last = F.lit(date_to).try_cast("timestamp") - F.expr("INTERVAL 1 MICROSECOND")
+        cond = cond & (F.col("year") <= F.year(last))
+    return spark.read.parquet(path).where(cond)
+
+
+def year_range_read(
+    spark: SparkSession, root: str, date_from: str = "2015-07-01", date_to: str = "2017-01-01", out: str | None = None
+) -> DataFrame:
+    """Posts of a date range read from the year layout, each with the years whose files the read opened."""
+    out = out or new_run_dir(spark, "year_range_read")
+    partition_posts_by_year(spark, root, out)
+    opened = read_overlapping_years(spark, out, date_from, date_to)
+    year = F.regexp_extract("_metadata.file_path", r"/year=([0-9]+)/[^/]*$", 1).cast("int")
+    years = opened.select(F.array_sort(F.collect_set(year))).scalar()
+    return read_posts_in_range(spark, out, date_from, date_to).select("id", "date", years.alias("years_read"))
 
 
 def embed_pending_posts(spark: SparkSession, root: str, out: str | None = None, embedder=None) -> DataFrame:

@@ -1,50 +1,91 @@
-"""Reading raw CSV export files into export records.
+"""Raw CSV export files as records, and records as CSV files.
 
-Each file is bound by its own header row: columns may come in any order and
-optional ones may be missing (they become NULL). Quoted fields may hold
-commas, quotes and line breaks, so a file cannot be split; each file is read
-whole by one task and parsed there. Parallelism comes from the number of
-files. Every record keeps its file path and its record number (from 1).
+Every file is bound by its own header row: columns may come in any order, and
+missing ones become NULL. Quoted fields may hold commas, doubled quotes and line
+breaks, so a file is taken apart as a whole, first into records and then into
+fields, both with built-in functions. Spark's own CSV reader is not used on
+foreign files, because it cannot tell an empty field from a missing one.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.schema import EXPORT_FIELDS, EXPORT_RECORDS
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 REQUIRED_HEADERS = ("id", "link", "content", "date")
 
+# Quantifiers are possessive, so fields of any length take linear time and no stack.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_RECORD = rf'((?:{_QUOTED}|[^"\r\n]++|")*+)(?:\r\n|[\r\n]|\z)'
+_FIELD = rf",({_QUOTED}|[^,]*+)"
+
+# How this library writes CSV: quotes doubled, white space and line breaks kept.
+WRITTEN_CSV = {
+    "header": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def _fields(record: Column) -> Column:
+    """The fields of one record as read, without their quotes."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1))
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(raw, lambda f: F.when(f.startswith('"'), inner(f)).otherwise(f))
+
+
+def parse_csv_files(files: DataFrame, path_col: str, body_col: str, required: tuple[str, ...] = ()) -> DataFrame:
+    """Export records of a table with one CSV file per row.
+
+    ``row_no`` counts from 1 after the header; empty lines do not count. A field is
+    NULL if the header lacks its column or the record ends before it. Of repeated
+    header names the last counts. A file whose header lacks a ``required`` column
+    is an error; files without any record give no row.
+    """
+    body = F.regexp_replace(F.col(body_col), "^\ufeff", "")
+    records = F.filter(F.regexp_extract_all(body, F.lit(_RECORD), F.lit(1)), lambda r: r != "")
+    split = files.select(F.col(path_col).alias("src_file"), records.alias("records"))
+    split = split.where(F.size("records") > 0).withColumn("header", F.reverse(_fields(F.get("records", F.lit(0)))))
+    for name in required:
+        missing = F.concat(F.col("src_file"), F.lit(f": missing required column {name}"))
+        split = split.where(F.assert_true(F.array_contains("header", name), missing).isNull())
+    rows = split.select("src_file", "header", F.posexplode("records").alias("row_no", "record")).where("row_no > 0")
+    rows = rows.select("src_file", "header", F.col("row_no").cast("long"), _fields(F.col("record")).alias("fields"))
+
+    def bound(name: str) -> Column:
+        place = F.array_position("header", name)
+        return F.when(place > 0, F.get("fields", (F.size("header") - place).cast("int"))).alias(name)
 
-def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for files in batches:
-        for path, content in zip(files["path"], files["content"]):
-            text = bytes(content).decode("utf-8")
-            if text.startswith("\ufeff"):
-                text = text[1:]
-            reader = csv.DictReader(io.StringIO(text, newline=""))
-            missing = [h for h in REQUIRED_HEADERS if h not in (reader.fieldnames or [])]
-            if missing:
-                raise ValueError(f"{path}: missing required columns {missing}")
-            rows = []
-            for number, record in enumerate(reader, start=1):
-                rows.append([path, number] + [record.get(name) for name in EXPORT_FIELDS])
-            yield pd.DataFrame(rows, columns=["src_file", "row_no", *EXPORT_FIELDS])
+    return rows.select("src_file", "row_no", *map(bound, EXPORT_FIELDS))
 
 
 def read_export_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Export records (``src_file, row_no`` and the nine text fields) of the CSV files at ``paths``.
 
-    A path that matches no file is an error.
+    A path that matches no file is an error. A file is one Spark string, so it must be under 2 GB.
+    """
+    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
+    return parse_csv_files(files, "path", "value", REQUIRED_HEADERS)
+
+
+def write_records_csv(records: DataFrame, path: str) -> None:
+    """Write export records as CSV files under ``path``, with their file and position.
+
+    CSV has no NULL, so a last column, ``missing``, names the fields without a value.
     """
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.mapInPandas(_parse_files, EXPORT_RECORDS)
+    absent = F.concat_ws(" ", *(F.when(F.col(c).isNull(), F.lit(c)) for c in EXPORT_FIELDS))
+    records.select(*EXPORT_RECORDS.fieldNames(), absent.alias("missing")).write.options(**WRITTEN_CSV).csv(path)
+
+
+def read_records_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The records that :func:`write_records_csv` wrote, exactly."""
+    written = f"src_file string, row_no long, {', '.join(f'{c} string' for c in [*EXPORT_FIELDS, 'missing'])}"
+    read = spark.read.options(**WRITTEN_CSV, multiLine="true").schema(written).csv(path)
+    absent = F.split(F.coalesce("missing", F.lit("")), " ")
+    fields = (F.when(~F.array_contains(absent, c), F.coalesce(c, F.lit(""))).alias(c) for c in EXPORT_FIELDS)
+    return read.select("src_file", "row_no", *fields)
