@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 ORDERS = 3
 FIXED_POINT = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and the few numerals such as "½" that count as word characters too.
+WORD_SIGN = re.compile(r"[^\W\d_]")
 _CHUNK = 1 << 17
 
 
@@ -39,6 +40,10 @@ def ngram_buckets(text: str, bits: int) -> Iterator[np.ndarray]:
             yield (fresh * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)
 
 
+def has_letter(text: str) -> bool:
+    return any(sign[0].isalpha() for sign in WORD_SIGN.finditer(text))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]
@@ -47,7 +52,7 @@ class LanguageModel:
 
     def classify(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability under equal priors."""
-        if text is None or not self.languages or not LETTER.search(text):
+        if text is None or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         totals = np.zeros(len(self.languages), np.int64)
         for buckets in ngram_buckets(text, self.bits):

@@ -54,6 +54,11 @@ def test_held_out_languages_are_recognised(spark):
     assert found.where("lang = lang_pred").count() >= 0.98 * found.count()
 
 
+def test_numerals_are_not_letters():
+    assert not any(map(language_id.has_letter, ("", "½ ² Ⅷ 12_3!")))
+    assert all(map(language_id.has_letter, ("½ a", "ß", "語")))
+
+
 def test_language_of_odd_rows(spark):
     docs = odd_documents(spark)
     model = language_id.train(docs)
