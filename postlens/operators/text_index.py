@@ -61,12 +61,13 @@ def substring_via_index(index: DataFrame, posts: DataFrame, needle: str) -> Data
     Needles under three characters have no trigram and fall back to the scan.
     """
     spark = posts.sparkSession
-    grams = spark.range(1).select(F.explode(trigrams(F.lit(needle))).alias("trigram"))
-    n = grams.count()
+    grams = spark.range(1).select(trigrams(F.lit(needle))).first()[0]
+    n = len(grams)
     if n == 0:
         return substring_matches(posts, needle)
+    # A literal list reaches the scan, where row groups without any of the trigrams are skipped.
     candidates = (
-        index.join(F.broadcast(grams), "trigram", "left_semi")
+        index.where(F.col("trigram").isin(grams))
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") == n)

@@ -3,12 +3,11 @@ and folding near-identical hits."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators import collapse, search, vector_index
-from postlens.operators.cells import train_cells
+from postlens.operators.cells import seed_vectors, train_cells
 from postlens.plans import inputs
 from postlens.schema import ACTIVE_DIMENSION, ACTIVE_MODEL
 
@@ -44,9 +43,7 @@ def train_vector_cells(spark: SparkSession, root: str, cells: int = 64, iteratio
     ).select("embedding")
     ids, seeds = vector_index.centroid_matrix(inputs.vector_cells(spark, root), ACTIVE_MODEL)
     if len(ids) != cells:
-        # No usable stored cells: seed from vectors picked by a hash of their values.
-        picked = vectors.orderBy(F.xxhash64("embedding")).limit(cells).collect()
-        seeds = np.array([np.asarray(r["embedding"], dtype=np.float64) for r in picked])
+        seeds = seed_vectors(vectors, cells)
     return train_cells(vectors, seeds, iterations)
 
 

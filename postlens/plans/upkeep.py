@@ -84,9 +84,9 @@ def latest_active_vectors(spark: SparkSession, root: str, model: str = ACTIVE_MO
 
 def similar_post_pairs(spark: SparkSession, root: str, threshold: float = 0.95) -> DataFrame:
     """All pairs of posts whose active-model vectors have cosine at least ``threshold``."""
-    return duplicates.similar_pairs(
-        latest_active_vectors(spark, root), inputs.vector_cells(spark, root), ACTIVE_MODEL, threshold
-    )
+    out = new_run_dir(spark, "similar_post_pairs")
+    write_table(latest_active_vectors(spark, root), out)
+    return duplicates.similar_pairs(read_back(spark, out, ["id", "embedding"]), threshold)
 
 
 def build_tag_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -230,16 +230,24 @@ SELECT query_id, CAST(rank AS INT) AS rank, id, p.link, p.content, """ + iso_dat
 FROM ranked JOIN posts p USING (id) WHERE rank <= top_k"""
 
 
-def hashtags_via_tag_index(spark: SparkSession, root: str, tags=("TownHall", "Jobs")) -> DataFrame:
-    """Ids of posts carrying any of ``tags``, answered from the tag index instead of a scan of posts."""
-    index = text_index.tag_index(inputs.posts(spark, root))
+def hashtags_via_tag_index(spark: SparkSession, root: str, tags=("TownHall", "Jobs"), index_path: str | None = None) -> DataFrame:
+    """Ids of posts carrying any of ``tags``, looked up in the stored tag index.
+
+    The index is read from ``index_path``, or built first if none is given.
+    """
+    index = spark.read.parquet(index_path) if index_path else build_tag_index(spark, root)
     return text_index.ids_with_any_tag(index, "hashtag", tags)
 
 
-def substring_via_trigram_index(spark: SparkSession, root: str, needle: str = "Border Wall") -> DataFrame:
-    """Ids of posts containing ``needle`` (ignoring case), found through the trigram index and rechecked."""
-    posts = inputs.posts(spark, root)
-    return text_index.substring_via_index(text_index.trigram_index(posts), posts, needle)
+def substring_via_trigram_index(
+    spark: SparkSession, root: str, needle: str = "Border Wall", index_path: str | None = None
+) -> DataFrame:
+    """Ids of posts containing ``needle`` (ignoring case), looked up in the stored trigram index and rechecked.
+
+    The index is read from ``index_path``, or built first if none is given.
+    """
+    index = spark.read.parquet(index_path) if index_path else build_trigram_index(spark, root)
+    return text_index.substring_via_index(index, inputs.posts(spark, root), needle)
 
 
 HASHTAGS_VIA_TAG_INDEX_SQL = POSTS_CTE + """

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from postlens.operators import search, vector_index
-from postlens.plans import indexing, inputs, searching
+from postlens.plans import indexing, inputs, searching, upkeep
 from tests.conftest import scale
 from tests.helpers import duck
 
@@ -72,3 +72,11 @@ def test_collapse_job_equals_union_find(spark):
         for r, n in roots.value_counts().items():
             want.append((qid, int(group["rank"][r]), group.id[r], int(n)))
     assert got == sorted(want)
+
+
+def test_index_lookups_filter_the_stored_index(spark, out_dir):
+    upkeep.build_tag_index(spark, scale("sf0.01"), f"{out_dir}/tags")
+    found = upkeep.hashtags_via_tag_index(spark, scale("sf0.01"), index_path=f"{out_dir}/tags")
+    plan = found._jdf.queryExecution().toString()
+    assert "PushedFilters: [IsNotNull(kind)" in plan and "post_export" not in plan
+    assert {r.id for r in found.collect()} == {r.id for r in upkeep.hashtags_via_tag_index(spark, scale("sf0.01")).collect()}
