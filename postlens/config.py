@@ -7,11 +7,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: all times are UTC, and Parquet timestamps are
-# written as microseconds so that row-group statistics can prune date ranges.
+# Settings every job relies on: all times are UTC, Parquet timestamps are
+# written as microseconds so that row-group statistics can prune date ranges, and
+# ranked pages of any size are cut in each partition before they are shuffled.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -51,17 +53,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/postlens/{job}/{uuid.uuid4().hex}"
-
-
-GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
-
-
-def allow_group_limit(spark: SparkSession, k: int) -> None:
-    """Let Spark cut each partition to ``k`` rows per group before a ranking window's shuffle.
-
-    Spark applies that partial limit only up to a threshold (1,000 by default);
-    a larger page would otherwise send every match of a group to one task.
-    """
-    current = int(spark.conf.get(GROUP_LIMIT_SETTING, "1000"))
-    if k >= current:
-        spark.conf.set(GROUP_LIMIT_SETTING, str(int(k) + 1))

@@ -27,11 +27,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.config import allow_group_limit
 from postlens.functions.formatting import engagement_shown, engagement_sort_key, iso_date
 from postlens.operators.filters import PostFilter, request_filter_condition, with_parsed_bounds
 from postlens.operators.requests import match_requests
-from postlens.schema import LOOKUP_ROW_COLUMNS
 
 REQUEST_KEY = ["batch_id", "op_index"]
 DEFAULT_LIMIT = 50
@@ -180,44 +178,40 @@ def filter_matches(requests: DataFrame, posts: DataFrame, key_cols=REQUEST_KEY,
 
 
 def batch_pages(requests: DataFrame, posts: DataFrame) -> DataFrame:
-    """The post rows each select or fetch request yields, with ``position`` from 1."""
+    """The post rows each select or fetch request yields, with ``position`` from 1.
+
+    Places are given out on ids and sort keys alone; text joins the final rows.
+    """
     prepared = prepare_lookup_requests(requests)
-    out_cols = [*REQUEST_KEY, "position", *LOOKUP_ROW_COLUMNS]
+    narrow = posts.select(*FILTER_POST_COLUMNS)
+    place = [*REQUEST_KEY, "position", "id"]
+
+    # Fetches: explode the requested ids with their list positions and join
+    # posts on id; the request's other filters then apply to each hit.
+    fetches = (
+        prepared.where((F.col("kind") == "fetch_by_ids") & (F.coalesce(F.size("ids"), F.lit(0)) > 0))
+        .select(*REQUEST_KEY, "date_from", "date_to", "mentions_contains", "hashtags_contains",
+                "min_retweets", "min_favorites", F.posexplode("ids").alias("pos", "want_id"))
+    )
+    places = fetch_rows(fetches, narrow).select(*place)
 
     # Ranked pages: one windowed top-k over all (request, post) matches. The
     # literal bound lets Spark cut each partition to that many rows per request
     # before the shuffle.
-    selects = prepared.where(F.col("kind") == "select")
-    max_limit = selects.agg(F.max("row_limit")).first()[0] or 0
-    if max_limit > 0:
-        pairs = match_requests(
-            selects.where(F.col("row_limit") > 0), posts, REQUEST_KEY, True, ["order_by", "order_direction", "row_limit"]
-        )
-        null_rank, signed, ident = ordering_columns(F.col("order_by"), F.col("order_direction"))
-        allow_group_limit(requests.sparkSession, int(max_limit))
+    selects = prepared.where((F.col("kind") == "select") & (F.col("row_limit") > 0))
+    max_limit = selects.agg(F.max("row_limit")).first()[0]
+    if max_limit:
+        pairs = match_requests(selects, narrow, REQUEST_KEY, True, ["order_by", "order_direction", "row_limit"])
+        null_rank, signed, _ = ordering_columns(F.col("order_by"), F.col("order_direction"))
         w = Window.partitionBy(*REQUEST_KEY).orderBy("_n", "_k", "id")
         ranked = (
-            pairs.withColumn("_n", null_rank)
-            .withColumn("_k", signed)
+            pairs.select(*REQUEST_KEY, "row_limit", "id", null_rank.alias("_n"), signed.alias("_k"))
             .withColumn("position", F.row_number().over(w))
             .where(F.col("position") <= F.lit(int(max_limit)))
             .where(F.col("position") <= F.col("row_limit"))
         )
-        page_rows = ranked.select(*REQUEST_KEY, "position", *lookup_row_columns())
-    else:
-        page_rows = None
-
-    # Fetches: explode the requested ids with their list positions and join
-    # posts on id; the request's other filters then apply to each hit.
-    fetches = (
-        prepared.where((F.col("kind") == "fetch_by_ids") & (F.coalesce(F.size("ids"), F.lit(0)) > 0))
-        .select(*REQUEST_KEY, "date_from", "date_to", "mentions_contains", "hashtags_contains",
-                "min_retweets", "min_favorites", F.posexplode("ids").alias("pos", "want_id"))
-    )
-    fetched = fetch_rows(fetches, posts)
-    fetch_rows_out = fetched.select(*REQUEST_KEY, "position", *lookup_row_columns())
-    result = fetch_rows_out if page_rows is None else page_rows.unionByName(fetch_rows_out)
-    return result.select(*out_cols)
+        places = places.unionByName(ranked.select(*place))
+    return places.join(posts, "id").select(*REQUEST_KEY, "position", *lookup_row_columns())
 
 
 def fetch_rows(fetches: DataFrame, posts: DataFrame) -> DataFrame:

@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.config import allow_group_limit
 from postlens.operators import search
 from postlens.operators.requests import request_chunks
 
@@ -241,7 +240,6 @@ def probed_levels(
         ))
     tagged = _union(parts).where(F.col("score").isNotNull())
     best = tagged.groupBy("query_id", "probes", "id").agg(F.max("score").alias("score"))
-    allow_group_limit(requests.sparkSession, int(top_k))
     w = Window.partitionBy("query_id", "probes").orderBy(F.col("score").desc(), F.col("id"))
     return best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(int(top_k)))
 
@@ -281,41 +279,17 @@ def recall_by_probes(requests: DataFrame, posts: DataFrame, vectors: DataFrame,
 
 def approximate_search(requests: DataFrame, posts: DataFrame, vectors: DataFrame, cells: DataFrame,
                        probes: int) -> DataFrame:
-    """Search every request by probing ``probes`` cells, falling back to exact search
-    for requests the probed cells cannot fill.
-
-    A request's exact result has ``min(top_k, candidates)`` rows, where the
-    candidates are posts passing its filter with a vector of its model. The
-    probed search returns that many rows when its cells hold enough scored
-    candidates; otherwise (few candidates, or a model without cells) the
-    request is answered exactly. Every row carries its exact similarity.
-    """
-    from postlens.operators.filters import request_filter_condition, with_parsed_bounds
+    """Search every request by probing ``probes`` cells, and exactly where they hold too few hits.
 
+    A request that gets ``top_k`` scored hits from its cells is done. Any other
+    has few candidates, or a model without cells, and is answered exactly, so
+    each request returns as many rows as its exact result. Every row carries its
+    exact similarity.
+    """
     live = search.live_requests(requests)
-    # Candidate counts: posts passing the filter with any vector of the model.
-    has = vectors.select("post_id", "embedding_model").distinct()
-    p = posts.select(*search.FILTER_POST_COLUMNS)
-    pm = p.join(has, p["id"] == has["post_id"], "inner").drop("post_id")
-    reqs = with_parsed_bounds(live).select(
-        "query_id", F.col("embedding_model").alias("q_model"), "top_k",
-        "ts_from", "ts_to", "mentions_contains", "hashtags_contains", "min_retweets", "min_favorites",
-    )
-    cond = (F.col("p.embedding_model") == F.col("r.q_model")) & request_filter_condition("r", "p", False)
-    matched = _union([
-        pm.alias("p").join(F.broadcast(chunk.alias("r")), cond, "inner").select(F.col("r.query_id").alias("query_id"))
-        for chunk in request_chunks(reqs, ["query_id"])
-    ])
-    counts = matched.groupBy("query_id").agg(F.count(F.lit(1)).alias("candidates"))
-    needed = live.select("query_id", "top_k").join(counts, "query_id", "inner").select(
-        "query_id", F.least(F.col("top_k"), F.col("candidates")).alias("needed")
-    )
     matrices = centroid_matrices(cells)
-    indexed = assign_cells(vectors, cells, matrices)
-    probed = probed_search(live, posts, indexed, cells, probes, matrices)
+    probed = probed_search(live, posts, assign_cells(vectors, cells, matrices), cells, probes, matrices)
     got = probed.groupBy("query_id").agg(F.count(F.lit(1)).alias("got"))
-    status = needed.join(got, "query_id", "left").withColumn("ok", F.coalesce(F.col("got"), F.lit(0)) >= F.col("needed"))
-    approx_ok = probed.join(status.where("ok").select("query_id"), "query_id", "left_semi")
-    fallback_reqs = live.join(status.where(~F.col("ok")).select("query_id"), "query_id", "left_semi")
-    exact = search.search_hits(fallback_reqs, posts, vectors)
-    return approx_ok.unionByName(exact)
+    full = live.join(got, "query_id").where(F.col("got") >= F.col("top_k")).select("query_id")
+    exact = search.search_hits(live.join(full, "query_id", "left_anti"), posts, vectors)
+    return probed.join(full, "query_id", "left_semi").unionByName(exact)

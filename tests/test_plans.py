@@ -54,3 +54,10 @@ def test_large_pages_keep_the_partial_top_k(spark):
     requests = inputs.lookup_requests(spark, root).withColumn("row_limit", F.lit(5000))
     pages = lookup.batch_pages(requests, inputs.posts(spark, root))
     assert "WindowGroupLimit" in plan(pages)
+
+
+def test_pages_rank_without_text(spark):
+    text = plan(lookups.lookup_batch_pages(spark, scale("sf0.01")))
+    ranking = text[text.index("WindowGroupLimit") :]
+    shuffled = ranking[: ranking.index("match_key")]
+    assert "content" not in shuffled

@@ -205,7 +205,7 @@ def test_tag_requests_count_each_post_once(spark, posts):
     assert got == {0: 2, 1: 3, 2: 0, 3: 1}
 
 
-def test_large_request_tables_take_the_equi_join_paths(spark, posts):
+def test_requests_match_alike_broadcast_or_shuffled(spark, posts):
     from postlens.operators.requests import match_requests
 
     # Made-up requests covering ids, tags, both and neither.
@@ -219,9 +219,25 @@ def test_large_request_tables_take_the_equi_join_paths(spark, posts):
         "hashtags_contains array<string>, min_retweets bigint",
     ).selectExpr("*", "CAST(NULL AS STRING) AS date_from", "'2030-01-01' AS date_to", "CAST(NULL AS BIGINT) AS min_favorites")
 
-    def pairs(limit):
-        got = match_requests(reqs, posts, ["batch_id", "op_index"], True, limit=limit)
+    def pairs():
+        got = match_requests(reqs, posts, ["batch_id", "op_index"], True)
         return sorted((r["op_index"], r["id"]) for r in got.collect())
 
-    assert pairs(1) == pairs(1000)
-    assert len(pairs(1)) == 5 + 2 + 2 + 3 + 1 + 0 + 3
+    small = pairs()
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert pairs() == small
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert len(small) == 5 + 2 + 2 + 3 + 1 + 0 + 3
+
+
+def test_request_chunks_follow_their_bytes(spark):
+    from postlens.operators.requests import request_chunks
+
+    reqs = spark.range(50).selectExpr("id AS query_id", "repeat('x', 1000) AS query")
+    chunks = request_chunks(reqs, ["query_id"], limit=10_000)
+    assert len(chunks) == 6
+    assert sorted(r["query_id"] for c in chunks for r in c.collect()) == list(range(50))
+    assert len(request_chunks(reqs, ["query_id"])) == 1
