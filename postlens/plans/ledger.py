@@ -6,14 +6,12 @@ files behind. Here every batch is written to its own folder
 ``<table>/_commits``. Readers take only folders named in that log, so a
 batch is either wholly visible or not at all; rewriting a batch under the same
 key replaces any half-written folder. The log also records, per batch, the
-units of input it covered (export files, stream epochs), so a restarted job
-skips what is done.
+units of input it covered (export files, stream epochs), and which part of a
+unit where it can arrive in several, so a restarted job skips what is done.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +23,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField("rows_added", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("part", T.StringType()),
     ]
 )
 
@@ -74,12 +73,12 @@ class LedgerTable:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
 
-    def read(self) -> DataFrame:
-        """Rows of committed batches only."""
+    def read(self, skip: str = "") -> DataFrame:
+        """Rows of committed batches only; files of batch ``skip``, about to be rewritten, are not opened."""
         cols = [f.name for f in self.schema.fields]
         if not path_exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], self.schema)
-        data = self._data()
+        data = self._data().where(F.col("batch") != skip)
         done = self.commits().select("batch").distinct()
         return data.join(done, "batch", "left_semi").select(*cols)
 
@@ -107,8 +106,20 @@ class LedgerTable:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.data_path}/batch={key}")
 
+    def rows_in(self, key: str) -> int:
+        return self.read_batches([key]).count()
+
     def commit(self, key: str, units: list[tuple[str, str, int]]) -> None:
         """Make batch ``key`` visible, recording ``(unit, status, rows_added)`` for each input unit."""
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(key, u, s, int(n), now) for u, s, n in units] or [(key, None, "empty", 0, now)]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self.commit_units(key, self.spark.createDataFrame(units or [(None, "empty", 0)], "unit string, status string, rows_added long"))
+
+    def commit_units(self, key: str, units: DataFrame) -> None:
+        """As :meth:`commit`, for a table of units, which may also have ``part``.
+
+        The log rows of a batch go to one file, so that they appear together.
+        """
+        part = F.col("part") if "part" in units.columns else F.lit(None).cast("string")
+        row = units.select(
+            F.lit(key).alias("batch"), "unit", "status", "rows_added", F.current_timestamp().alias("committed_at"), part.alias("part")
+        )
+        row.repartition(1).write.mode("append").parquet(self.log_path)

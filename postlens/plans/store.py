@@ -2,9 +2,10 @@
 
 Posts are appended by export file. Files are taken in name order, in batches;
 each batch adds only ids the table does not hold yet, and its commit records
-every file it covered, loaded or rejected. A stopped load restarts from the
-first file not recorded, and a batch that stopped half way is rewritten under
-the same key, so the table always equals one uninterrupted load.
+every file it covered, loaded or rejected, and which of its rows were there. Rows
+of a file that arrive later are loaded then. A stopped load restarts from the
+first file not recorded, and a batch that stopped half way is overwritten by the
+next one, so the table always equals one uninterrupted load.
 
 Vectors are appended per model in hash buckets of post ids; each bucket is
 one commit, so a failure keeps the buckets already written and a rerun embeds
@@ -13,7 +14,6 @@ only what is still pending.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +26,13 @@ from postlens.operators.posts import file_summary, first_record_per_id, normaliz
 from postlens.plans.ledger import LedgerTable, delete_own_folder
 from postlens.schema import POST_COLUMNS, POST_VECTORS, POSTS
 
-# Hash buckets pending posts are staged in, and the rows embedded per commit.
-STAGE_BUCKETS = 64
+# About so many rows are embedded per commit, read from so many staged files.
 ROWS_PER_COMMIT = 500_000
+FILES_PER_COMMIT = 32
 
 STORED_POSTS = T.StructType(POSTS.fields + [T.StructField("src_file", T.StringType()), T.StructField("row_no", T.LongType())])
 
 
-def _batch_key(files: list[str]) -> str:
-    return "f" + hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()[:20]
-
-
 class PostStore:
     """Posts and post vectors under one root folder."""
 
@@ -80,101 +76,116 @@ class PostStore:
             return own
         return self.base_vectors.select(*own.columns).unionByName(own)
 
-    def loaded_files(self) -> DataFrame:
-        return self.posts_table.commits().where(F.col("unit").isNotNull()).select(F.col("unit").alias("src_file")).distinct()
-
     # -- loading -------------------------------------------------------------
 
-    def pending_files(self, records: DataFrame) -> list[str]:
-        """Names of export files not yet recorded, in load order.
+    def pending_files(self, records: DataFrame) -> DataFrame:
+        """``src_file, part`` of export files with rows that no load has covered.
 
-        Only file names reach the driver, as in any file listing.
+        ``part`` tells sets of row numbers apart, so a file that arrives in two
+        parts is pending twice.
         """
-        names = records.select("src_file").distinct().join(self.loaded_files(), "src_file", "left_anti")
-        return sorted(r[0] for r in names.collect())
+        part = F.concat_ws("-", F.count(F.lit(1)), F.hex(F.bit_xor(F.xxhash64("row_no")))).alias("part")
+        found = records.where(F.col("src_file").isNotNull()).groupBy("src_file").agg(part)
+        done = self.posts_table.commits().select(F.col("unit").alias("src_file"), "part")
+        return found.join(done, ["src_file", "part"], "left_anti")
 
     def load_exports(self, records: DataFrame, files_per_batch: int | None = None, max_batches: int | None = None,
                      stop_before_commit: bool = False, required: tuple[str, ...] = ()) -> int:
         """Append posts from export records; returns the number of posts added.
 
         A record that lacks a ``required`` field is bad, like one that fails typing.
+        A bad record rejects all rows of its file at hand, and those that arrive later.
 
-        ``max_batches`` stops after that many batches, and ``stop_before_commit``
-        stops after writing the last batch's data but before its commit; both
-        exist to exercise restarts.
+        Without ``files_per_batch`` all files form one batch. ``max_batches`` stops
+        after that many batches, and ``stop_before_commit`` stops after writing a
+        batch's data but before its commit; both exist to exercise restarts.
         """
-        pending = self.pending_files(records)
-        if not pending:
-            return 0
-        size = files_per_batch or len(pending)
-        batches = [pending[i : i + size] for i in range(0, len(pending), size)]
-        if max_batches is not None:
-            batches = batches[:max_batches]
-        added = 0
-        for n, files in enumerate(batches):
-            key = _batch_key(files)
-            scope = records.where(F.col("src_file").isin(files))
+        added = batches = 0
+        while max_batches is None or batches < max_batches:
+            rows = self._load_batch(records, files_per_batch, stop_before_commit, required)
+            if rows is None:
+                break
+            added += rows
+            batches += 1
+            if files_per_batch is None:
+                break
+        return added
+
+    def _load_batch(self, records: DataFrame, size: int | None, stop_before_commit: bool, required: tuple[str, ...]) -> int | None:
+        """Load the first ``size`` pending files; returns the posts added, or None when nothing was committed."""
+        files = self.pending_files(records)
+        if size is not None:
+            files = files.orderBy("src_file").limit(size)
+        stage = f"{self.root}/_staging/load-{uuid.uuid4().hex[:12]}"
+        files.write.parquet(stage)
+        files = self.spark.read.schema("src_file string, part string").parquet(stage)
+        try:
+            if files.isEmpty():
+                return None
+            log = self.posts_table.commits()
             # One row per file of the batch: its verdict decides the whole file.
-            verdicts = {r["src_file"]: r["first_bad_row"] for r in file_summary(scope, required).collect()}
-            rejected = sorted(f for f, bad in verdicts.items() if bad is not None)
-            if rejected:
-                names = self.spark.createDataFrame([(f,) for f in rejected], "src_file string")
-                scope = scope.join(names, "src_file", "left_anti")
-            existing = self.posts().select("id")
-            fresh = first_record_per_id(normalize_records(scope)).join(existing, "id", "left_anti")
+            scope = records.join(files, "src_file", "left_semi")
+            refused = log.where("status = 'rejected'").select(F.col("unit").alias("src_file"), F.lit(True).alias("refused")).distinct()
+            status = F.when(F.col("first_bad_row").isNull() & F.col("refused").isNull(), "loaded").otherwise("rejected")
+            verdicts = file_summary(scope, required).join(files, "src_file").join(refused, "src_file", "left").select(
+                "src_file", "part", status.alias("status")
+            ).persist()
+            # Batches are numbered, so one that was left half written is overwritten.
+            done = log.where(F.col("batch").startswith("f")).select(F.count_distinct("batch")).first()[0]
+            key = f"f{done:08d}"
+            good = verdicts.where("status = 'loaded'")
+            typed = normalize_records(scope.join(good, "src_file", "left_semi"))
+            held = self.posts_table.read(skip=key).select("id")
+            fresh = first_record_per_id(typed).join(held, "id", "left_anti")
             stored = fresh.withColumn("raw_payload", F.lit("{}")).select(*[f.name for f in STORED_POSTS.fields])
             self.posts_table.write_batch(key, stored, sort_by=["date"])
-            if stop_before_commit and n == len(batches) - 1:
-                return added
-            written = self.posts_table.read_batches([key])
-            counts = written.groupBy("src_file").agg(F.count(F.lit(1)).alias("n")).collect()
-            per_file = {r["src_file"]: r["n"] for r in counts}
-            units = [(f, "rejected" if f in rejected else "loaded", per_file.get(f, 0)) for f in files]
-            self.posts_table.commit(key, units)
-            added += sum(per_file.values())
-        return added
+            if stop_before_commit:
+                return None
+            counts = self.posts_table.read_batches([key]).groupBy("src_file").agg(F.count(F.lit(1)).alias("n"))
+            units = verdicts.join(counts, "src_file", "left").select(
+                F.col("src_file").alias("unit"), "status", F.coalesce("n", F.lit(0)).cast("long").alias("rows_added"), "part"
+            )
+            self.posts_table.commit_units(key, units)
+            verdicts.unpersist()
+            return self.posts_table.rows_in(key)
+        finally:
+            delete_own_folder(self.spark, stage)
 
     # -- embedding -----------------------------------------------------------
 
     def embed_pending(self, embedder, rows_per_commit: int = ROWS_PER_COMMIT, max_commits: int | None = None) -> list[str]:
         """Embed posts lacking a vector of ``embedder.name``; returns the committed batch keys.
 
-        Pending posts are staged once in hash buckets of their id. Consecutive
-        buckets are grouped into commits of about ``rows_per_commit`` rows;
-        each group is embedded and committed on its own, so a failure keeps
-        the groups already committed and a rerun embeds only what is pending.
+        Pending posts are staged once in hash buckets of their id, as many as it
+        takes for about ``rows_per_commit`` rows each. Every bucket is embedded and
+        committed on its own, so a failure keeps the buckets already committed
+        and a rerun embeds only what is pending.
         """
         run = uuid.uuid4().hex[:12]
         pending = integrity.pending_posts(self.posts(), self.vectors(), embedder.name)
+        buckets = -(-pending.count() // rows_per_commit)
+        if not buckets:
+            return []
         stage = f"{self.root}/_staging/embed-{run}"
-        pending.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(STAGE_BUCKETS))).write.mode(
-            "overwrite"
-        ).partitionBy("bucket").parquet(stage)
+        spread = F.pmod(F.hash("id"), F.lit(FILES_PER_COMMIT))
+        pending.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets))).repartition("bucket", spread).write.partitionBy(
+            "bucket"
+        ).parquet(stage)
         staged = self.spark.read.schema("id string, content string, bucket int").parquet(stage)
-        sizes = sorted((r["bucket"], r["count"]) for r in staged.groupBy("bucket").count().collect())
-        groups: list[list[tuple[int, int]]] = []
-        for bucket, n in sizes:
-            if not groups or sum(c for _, c in groups[-1]) + n > rows_per_commit:
-                groups.append([])
-            groups[-1].append((bucket, n))
         keys = []
-        for g, group in enumerate(groups):
-            if max_commits is not None and g >= max_commits:
-                break
-            rows = staged.where(F.col("bucket").isin([b for b, _ in group]))
-            vectors = rows.select(
+        for bucket in range(buckets if max_commits is None else min(buckets, max_commits)):
+            vectors = staged.where(F.col("bucket") == bucket).select(
                 F.col("id").alias("post_id"),
                 F.lit(embedder.name).alias("embedding_model"),
                 F.col("content").alias("embedded_text"),
                 embed_column(F.col("content"), embedder).alias("embedding"),
                 F.current_timestamp().alias("created_at"),
             )
-            key = f"e{run}-{g}"
+            key = f"e{run}-{bucket}"
             self.vectors_table.write_batch(key, vectors, sort_by=["post_id"])
-            self.vectors_table.commit(key, [(f"bucket-{b}", "embedded", n) for b, n in group])
+            self.vectors_table.commit(key, [(f"bucket-{bucket}", "embedded", self.vectors_table.rows_in(key))])
             keys.append(key)
-        if max_commits is None or max_commits >= len(groups):
-            delete_own_folder(self.spark, stage)
+        delete_own_folder(self.spark, stage)
         return keys
 
     def vectors_of(self, keys: list[str]) -> DataFrame:

@@ -39,7 +39,7 @@ def resume_post_load(spark: SparkSession, root: str, out: str | None = None, fil
     records = inputs.export_records(spark, root)
     # A stop after writing a batch's data but before its commit.
     store.load_exports(records, files_per_batch=files_per_batch, max_batches=1, stop_before_commit=True)
-    while store.pending_files(records):
+    while not store.pending_files(records).isEmpty():
         store.load_exports(records, files_per_batch=files_per_batch, max_batches=1)
     return store.posts()
 

@@ -206,7 +206,7 @@ def stream_embeddings(spark: SparkSession, posts_table: LedgerTable, store: Post
             F.current_timestamp().alias("created_at"),
         )
         store.vectors_table.write_batch(key, rows, sort_by=["post_id"])
-        store.vectors_table.commit(key, [(key, "embedded", 0)])
+        store.vectors_table.commit(key, [(key, "embedded", store.vectors_table.rows_in(key))])
 
     run_until_idle(commits, handle, f"{out}/_checkpoint")
     return store.vectors_table.read().select(*VECTOR_COLUMNS)
@@ -225,7 +225,7 @@ def stream_embed_new_posts(spark: SparkSession, root: str, out: str | None = Non
     vec_store.create_missing()
     records = inputs.export_records(spark, root)
     result = stream_embeddings(spark, posts_store.posts_table, vec_store, embedder, out)
-    while posts_store.pending_files(records):
+    while not posts_store.pending_files(records).isEmpty():
         posts_store.load_exports(records, files_per_batch=files_per_load, max_batches=1)
         result = stream_embeddings(spark, posts_store.posts_table, vec_store, embedder, out)
     return result

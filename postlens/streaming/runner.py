@@ -30,4 +30,4 @@ def write_once(table: LedgerTable, epoch_id: int, df: DataFrame, sort_by: list[s
     if table.is_committed(key):
         return
     table.write_batch(key, df, sort_by=sort_by)
-    table.commit(key, [(key, "answered", 0)])
+    table.commit(key, [(key, "answered", table.rows_in(key))])

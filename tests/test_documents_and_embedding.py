@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from postlens.operators.embedding import HashingEmbedder, embed_column
+from postlens.operators.posts import posts_from_records
 from postlens.plans import answering, exporting, inputs, lookups, searching, storing, upkeep
 from tests.conftest import scale
 from tests.helpers import duck
@@ -127,3 +128,18 @@ def test_citation_checks(spark):
         )
         got = checks[(c.reply_id, c.position)]
         assert (got.found, got.content_matches, got.counts_match) == want
+
+
+def test_embedding_commits_follow_the_pending_rows(spark, out_dir):
+    from postlens.plans.store import PostStore
+
+    posts = posts_from_records(inputs.export_records(spark, scale("sf0.001")))
+    store = PostStore(spark, out_dir, source_posts=posts)
+    store.create_missing()
+    total = posts.count()
+    embedder = HashingEmbedder("hashed", 16)
+    first = store.embed_pending(embedder, rows_per_commit=total // 3, max_commits=1)
+    rest = store.embed_pending(embedder, rows_per_commit=total)
+    assert len(first) == len(rest) == 1
+    ids = [r[0] for r in store.vectors().select("post_id").collect()]
+    assert len(ids) == len(set(ids)) == total

@@ -177,6 +177,26 @@ def test_restart_after_half_written_batch(spark, out_dir):
     assert statuses["f2.csv"] == "rejected"
 
 
+def test_file_in_two_parts_loads_whole(spark, records, out_dir):
+    store = PostStore(spark, out_dir)
+    store.create_missing()
+    assert store.load_exports(records.where("row_no <= 2")) == 2
+    assert store.load_exports(records.where("row_no > 2")) == 3
+    assert store.load_exports(records) == 0
+    assert by_id(store.posts()) == by_id(posts_from_records(records))
+    assert store.posts_table.commits().agg({"rows_added": "sum"}).first()[0] == 5
+
+
+def test_rejected_file_stays_rejected(spark, records, out_dir):
+    store = PostStore(spark, out_dir)
+    store.create_missing()
+    # Made-up malformed date in the first part.
+    bad = records.where("row_no = 1").selectExpr("* EXCEPT (date)", "'soon' AS date")
+    assert store.load_exports(bad) == 0
+    assert store.load_exports(records.where("row_no > 1")) == 0
+    assert store.posts().count() == 0
+
+
 def test_unparseable_bound_keeps_nothing(spark, posts):
     # Made-up requests: one with a malformed date bound, one with none.
     reqs = spark.createDataFrame(
