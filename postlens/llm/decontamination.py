@@ -28,12 +28,14 @@ from postlens.llm.shared import stored
 MASKS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 4, 6, 7, 8), (0, 2, 3, 5, 6, 9), (0, 1, 2, 3, 5, 6, 7, 8))
 #: Shorter test texts are everyday phrases and are not searched.
 MIN_WORDS = 5
-#: Longer test texts are judged in pieces of this many words.
+#: Of a longer test text, a passage of this many words is enough.
 PIECE_WORDS = 50
 #: Words of test text in one broadcast block (about 70 bytes each).
 BLOCK_WORDS = 1_000_000
 _WORD = re.compile(r"\w+")
 _FILTER_BITS = 24
+#: Common seeds of a document and the test texts that are judged at once.
+_SEEDS = 1 << 14
 _OUTPUT = "doc_id {id}, item_id {item}, first_word int, n_words int, n_equal int"
 
 
@@ -55,56 +57,103 @@ def seed_hashes(codes: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return hashes
 
 
+def window_sizes(n_words: int) -> set[int]:
+    """Numbers of consecutive words of a test text that count as a passage of it.
+
+    A text of at most ``PIECE_WORDS`` words counts as a whole. Of a longer one,
+    any ``PIECE_WORDS`` words do, and any part as long as those of an even cut.
+    """
+    parts = -(-n_words // PIECE_WORDS)
+    return {min(n_words, PIECE_WORDS), n_words // parts, -(-n_words // parts)}
+
+
 class SeedBlock:
-    """Test texts with their seeds sorted by hash."""
+    """Test texts, one after the other in ``codes``, with their seeds sorted by hash."""
 
     def __init__(self, items: list[tuple[object, str]], similarity: float):
-        self.similarity, self.pieces, keys = similarity, [], []
+        self.similarity, self.owners, keys = similarity, [], []
         texts: dict[bytes, int] = {}
         for item_id, text in items:
             codes = word_codes(text)
             if len(codes) < MIN_WORDS:
                 continue
-            step = -(-len(codes) // -(-len(codes) // PIECE_WORDS))
-            for start in range(0, len(codes), step):
-                piece = codes[start : start + step]
-                number = texts.setdefault(piece.tobytes(), len(self.pieces))
-                if number == len(self.pieces):
-                    self.pieces.append((piece, []))
-                self.pieces[number][1].append(item_id)
-        lengths = sorted({len(p) for p, _ in self.pieces if len(p) <= 2 * max(m[-1] for m in MASKS)})
+            number = texts.setdefault(codes.tobytes(), len(self.owners))
+            if number == len(self.owners):
+                self.owners.append([])
+            self.owners[number].append(item_id)
+        found = [np.frombuffer(t, np.uint64) for t in texts]
+        self.codes = np.concatenate([np.zeros(0, np.uint64), *found])
+        self.ends = np.cumsum([len(t) for t in found], dtype=np.int64)
+        short = 2 * max(m[-1] for m in MASKS)
         #: Texts too short for several spaced seeds also get short contiguous ones.
-        self.masks = [*MASKS, *([tuple(range(4))] if lengths else [])]
+        self.masks = [*MASKS, *([tuple(range(4))] if any(len(t) <= short for t in found) else [])]
         for m, mask in enumerate(self.masks):
-            for number, (piece, _) in enumerate(self.pieces):
-                if m < len(MASKS) or len(piece) in lengths:
-                    hashes = seed_hashes(piece, mask)
-                    keys.append(np.array([hashes + np.uint64(m), np.full(len(hashes), number), np.arange(len(hashes))], np.uint64))
-        keys = np.concatenate(keys, axis=1) if keys else np.zeros((3, 0), np.uint64)
+            for text, end in zip(found, self.ends.tolist(), strict=True):
+                if m < len(MASKS) or len(text) <= short:
+                    hashes = seed_hashes(text, mask)
+                    keys.append(np.array([hashes + np.uint64(m), np.arange(len(hashes)) + (end - len(text))], np.uint64))
+        keys = np.concatenate(keys, axis=1) if keys else np.zeros((2, 0), np.uint64)
         order = np.argsort(keys[0], kind="stable")
-        self.hashes, (self.piece, self.offset) = keys[0][order], keys[1:, order].astype(np.int64)
+        self.hashes, self.places = keys[0][order], keys[1][order].astype(np.int64)
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def matches(self, text: str | None) -> Iterator[tuple[object, int, int, int]]:
-        """``(item_id, first_word, n_words, n_equal)`` of each test text found, at its best place."""
-        codes, places = word_codes(text), set()
+    def _common_seeds(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of equal seeds in ``codes`` and in the test texts, in bounded pieces."""
         for m, mask in enumerate(self.masks):
             hashes = seed_hashes(codes, mask) + np.uint64(m)
             at = np.flatnonzero(self.filter[hashes >> np.uint64(64 - _FILTER_BITS)])
             low, high = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
-            for position, a, b in zip(at[low < high].tolist(), low[low < high], high[low < high], strict=True):
-                places.update(zip(self.piece[a:b].tolist(), (position - self.offset[a:b]).tolist(), strict=True))
-        best: dict[int, tuple[int, int]] = {}
-        for number, start in places:
-            piece = self.pieces[number][0]
-            window = codes[max(start, 0) : max(start + len(piece), 0)]
-            equal = int((window == piece[max(-start, 0) :][: len(window)]).sum())
-            if equal >= self.similarity * len(piece):
-                best[number] = max(best.get(number, (0, 0)), (equal, -start))
-        for number, (equal, start) in best.items():
-            for item_id in self.pieces[number][1]:
-                yield item_id, max(-start, 0), len(self.pieces[number][0]), equal
+            at, low, size = at[low < high], low[low < high], (high - low)[low < high]
+            total = np.cumsum(size)
+            cuts = np.searchsorted(total, np.arange(_SEEDS, total[-1], _SEEDS)) if len(total) else []
+            for a, n, first in zip(np.split(at, cuts), np.split(size, cuts), np.split(low, cuts), strict=True):
+                here, there = np.repeat(a, n), self.places[_ranges(first, n)]
+                for start in range(0, len(here), _SEEDS):
+                    yield here[start : start + _SEEDS], there[start : start + _SEEDS]
+
+    def matches(self, text: str | None) -> Iterator[tuple[object, int, int, int]]:
+        """``(item_id, first_word, n_words, n_equal)`` of each test text found, at its best place."""
+        codes = word_codes(text)
+        best: dict[int, tuple[int, int, int]] = {}
+        for at, place in self._common_seeds(codes):
+            number = np.searchsorted(self.ends, place, "right")
+            begin = np.where(number > 0, self.ends[number - 1], 0)
+            # Seeds of one stretch of a text at one shift against the document are judged together.
+            stretch = begin + (place - begin) // PIECE_WORDS * PIECE_WORDS
+            _, one = np.unique((stretch << 32) + (at - place + len(self.codes)), return_index=True)
+            number, begin, stretch, shift = number[one], begin[one], stretch[one], (at - place)[one]
+            # Every passage around such a seed lies between these words, as far as the document reaches.
+            low = np.maximum(np.maximum(stretch - PIECE_WORDS, begin), -shift)
+            high = np.minimum(np.minimum(stretch + 2 * PIECE_WORDS, self.ends[number]), len(codes) - shift)
+            words = _ranges(low, high - low)
+            equal = self.codes[words] == codes[words + np.repeat(shift, high - low)]
+            start = np.cumsum(high - low) - (high - low)
+            n_words = self.ends[number] - begin
+            least = self.similarity * np.where(n_words > PIECE_WORDS, PIECE_WORDS // 2, n_words)
+            for i in np.flatnonzero(np.add.reduceat(equal, start, dtype=np.int64) >= least).tolist():
+                self._judge(best, int(number[i]), int(low[i] - begin[i]), int(low[i] + shift[i]), equal[start[i] : start[i] + high[i] - low[i]])
+        for number, (n_equal, n_words, first) in best.items():
+            for item_id in self.owners[number]:
+                yield item_id, -first, -n_words, n_equal
+
+    def _judge(self, best: dict[int, tuple[int, int, int]], number: int, offset: int, first: int, equal: np.ndarray) -> None:
+        """Note the best passage of a text whose words from ``offset`` on meet the document's from ``first`` on."""
+        n_words = int(self.ends[number] - (self.ends[number - 1] if number else 0))
+        for size in window_sizes(n_words):
+            # A passage may hang over either end of the document, but not of the text.
+            before, after = min(offset, size), min(n_words - offset - len(equal), size)
+            sums = np.cumsum(np.concatenate([np.zeros(before + 1, np.int64), equal, np.zeros(after, np.int64)]))
+            counts = sums[size:] - sums[:-size]
+            at = int(counts.argmax())
+            if counts[at] >= self.similarity * size:
+                found = (int(counts[at]), -size, -max(first - before + at, 0))
+                best[number] = max(best.get(number, found), found)
+
+
+def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from ``first`` on, ``size`` of them, for each pair in turn."""
+    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
 
 
 def _blocks(items: Iterator, similarity: float) -> Iterator[SeedBlock]:
@@ -130,10 +179,11 @@ def contaminated(
     """Test texts found in documents: ``(doc_id, item_id, first_word, n_words, n_equal)``.
 
     A document holds a test text if ``similarity`` of its words stand in place
-    somewhere in the document. Case and punctuation do not count. Test texts of
-    over 50 words are judged in equal pieces, and one piece is enough; those under
-    five words are not searched. Documents without a match, and null or empty
-    texts, give no row; repeated rows of either table give repeated rows.
+    somewhere in the document. Case and punctuation do not count. Of test texts of
+    over 50 words, any passage of 50 words is enough, or of as many as each part has
+    when the text is cut evenly into parts of at most 50; the row tells the best one.
+    Texts under five words are not searched. Documents without a match, and null or
+    empty texts, give no row; repeated rows of either table give repeated rows.
     """
     spark, found = docs.sparkSession, None
     chosen = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

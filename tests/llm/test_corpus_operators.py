@@ -65,6 +65,15 @@ def test_benchmark_passages_with_changed_words(spark):
     assert decontamination.contaminated(table, tests.limit(0)).count() == 0
 
 
+def test_passages_anywhere_in_a_long_benchmark_text():
+    words = prose(60, 160).split()
+    block = decontamination.SeedBlock([("long", " ".join(words))], 0.8)
+    for start in range(len(words) - 39):
+        copied = " ".join(words[start : start + 40])
+        assert [m[0] for m in block.matches(f"{prose(61, 9)} {copied} {prose(62, 70)}")] == ["long"]
+    assert not list(block.matches(" ".join(words[30:50] + prose(63, 40).split())))
+
+
 def test_targets_stop_at_three_times_the_source():
     targets = mixing.source_targets([("a", 100), ("b", 100), ("c", 1), (None, 99)])
     assert targets["c"] == 3 and sum(targets.values()) == pytest.approx(300)
