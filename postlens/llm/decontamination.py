@@ -13,6 +13,7 @@ passage that very many documents hold costs no more than any other.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -24,8 +25,13 @@ from pyspark.sql import functions as F
 
 from postlens.llm.shared import stored
 
-#: Positions of a window that a seed looks at; the others may hold any word.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 4, 6, 7, 8), (0, 2, 3, 5, 6, 9), (0, 1, 2, 3, 5, 6, 7, 8))
+#: Positions of a window that a seed looks at; the others may hold any word. If four fifths
+#: of a text's words are equal, some five in a row have at most one changed, and one of these
+#: masks skips it. The number is the longest text that needs the mask at that similarity:
+#: from 16 words on, four equal words in a row always remain.
+MASKS = {(0, 1, 2, 3): math.inf, (0, 1, 2, 4): 15, (0, 1, 3, 4): 6, (0, 2, 3, 4): 6}
+#: Below this similarity all texts get all masks, and a text with scattered changes can be missed.
+SURE_SIMILARITY = 0.8
 #: Shorter test texts are everyday phrases and are not searched.
 MIN_WORDS = 5
 #: Of a longer test text, a passage of this many words is enough.
@@ -84,14 +90,14 @@ class SeedBlock:
         found = [np.frombuffer(t, np.uint64) for t in texts]
         self.codes = np.concatenate([np.zeros(0, np.uint64), *found])
         self.ends = np.cumsum([len(t) for t in found], dtype=np.int64)
-        short = 2 * max(m[-1] for m in MASKS)
-        #: Texts too short for several spaced seeds also get short contiguous ones.
-        self.masks = [*MASKS, *([tuple(range(4))] if any(len(t) <= short for t in found) else [])]
-        for m, mask in enumerate(self.masks):
-            for text, end in zip(found, self.ends.tolist(), strict=True):
-                if m < len(MASKS) or len(text) <= short:
-                    hashes = seed_hashes(text, mask)
-                    keys.append(np.array([hashes + np.uint64(m), np.arange(len(hashes)) + (end - len(text))], np.uint64))
+        self.masks = []
+        for mask, longest in MASKS.items():
+            needed = [(t, e) for t, e in zip(found, self.ends.tolist(), strict=True) if len(t) <= longest or similarity < SURE_SIMILARITY]
+            for text, end in needed:
+                hashes = seed_hashes(text, mask) + np.uint64(len(self.masks))
+                keys.append(np.array([hashes, np.arange(len(hashes)) + (end - len(text))], np.uint64))
+            if needed:
+                self.masks.append(mask)
         keys = np.concatenate(keys, axis=1) if keys else np.zeros((2, 0), np.uint64)
         order = np.argsort(keys[0], kind="stable")
         self.hashes, self.places = keys[0][order], keys[1][order].astype(np.int64)
@@ -184,6 +190,7 @@ def contaminated(
     when the text is cut evenly into parts of at most 50; the row tells the best one.
     Texts under five words are not searched. Documents without a match, and null or
     empty texts, give no row; repeated rows of either table give repeated rows.
+    Nothing is missed at a ``similarity`` of 0.8 or more.
     """
     spark, found = docs.sparkSession, None
     chosen = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

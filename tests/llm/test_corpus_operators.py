@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import itertools
 
 import numpy as np
 import pytest
@@ -74,6 +75,17 @@ def test_passages_anywhere_in_a_long_benchmark_text():
     assert not list(block.matches(" ".join(words[30:50] + prose(63, 40).split())))
 
 
+@pytest.mark.parametrize("n_words", range(5, 21))
+def test_every_allowed_set_of_changed_words_is_found(n_words):
+    words = prose(70 + n_words, n_words).split()
+    block = decontamination.SeedBlock([("short", " ".join(words))], 0.8)
+    for n_changed in range(n_words // 5 + 2):
+        for changed in itertools.combinations(range(n_words), n_changed):
+            text = " ".join("other" if i in changed else w for i, w in enumerate(words))
+            found = [m[3] for m in block.matches(f"{prose(71, 3)} {text} {prose(72, 3)}")]
+            assert found == ([n_words - n_changed] if n_changed <= n_words // 5 else []), changed
+
+
 def test_targets_stop_at_three_times_the_source():
     targets = mixing.source_targets([("a", 100), ("b", 100), ("c", 1), (None, 99)])
     assert targets["c"] == 3 and sum(targets.values()) == pytest.approx(300)
