@@ -14,11 +14,17 @@ column in that order) and the lengths of common prefixes of neighbours. Both are
 plain arrays that every round reads and writes front to back. Neighbours with a
 common prefix of 50 bytes or more hold the same string, and the smallest document
 id among them keeps it.
+
+An anchor in very many documents, such as one at the edge of a common line, has as
+many different pieces. Those are cut further into their single strings, which are
+filed under their own hash, so that only equal strings meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -37,6 +43,10 @@ _PLACE_BITS = np.uint64(20)
 _CHUNK = (1 << 20) - 2 * MATCH
 #: Pieces that are sorted together in a task.
 _BLOCK = 1 << 17
+#: Pieces of an anchor from which on they are cut into single strings.
+CROWD = 1 << 12
+#: One document in so many is looked at to find such anchors.
+_SAMPLE = 16
 
 
 def anchor_hashes(data: np.ndarray) -> np.ndarray:
@@ -144,8 +154,37 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
     return held.groupBy("doc_id", "text_hash").agg(F.collect_set("anchor").alias("anchors"))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _crowded_anchors(originals: DataFrame) -> np.ndarray:
+    """The anchors of about ``CROWD`` documents or more, sorted: at most one for so many pieces."""
+    sample = originals.where(F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(_SAMPLE)) == 0)
+    counts = sample.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
+    return np.sort(counts.where(F.col("count") >= CROWD / _SAMPLE).select("anchor").toArrow()["anchor"].to_numpy())
+
+
+def _single_strings(rows: list[tuple], smallest: dict[tuple[int, int, bytes], int], crowded: set[int]) -> Iterator[tuple]:
+    """``rows``, with one row per string in place of each piece of a crowded anchor that must be compared.
+
+    Strings in a row that need no comparing share one.
+    """
+    strings = []
+    for number, (a, doc, text_hash, start, first, n, piece, same) in enumerate(rows):
+        if a not in crowded or doc > smallest[same]:
+            yield rows[number]
+            continue
+        for column in range(first, first + n):
+            string = piece[column - first : column - first + MATCH]
+            key = int.from_bytes(blake2b(string, digest_size=8).digest(), "little", signed=True)
+            same = (key, column, string)
+            smallest[same] = min(smallest.get(same, doc), doc)
+            strings.append((number, (key, doc, text_hash, start, column, 1, string, same)))
+    for (_, done), run in groupby(strings, lambda s: (s[0], s[1][1] > smallest[s[1][-1]])):
+        run = [row for _, row in run]
+        yield from [(*run[0][:5], len(run), *run[0][6:])] if done else run
+
+
+def _cut(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Pieces around the shared anchors. Of equal pieces in a batch, only the smallest document's must be compared."""
+    crowded = set(crowded.tolist())
     for batch in batches:
         rows: list[tuple] = []
         smallest: dict[tuple[int, int, bytes], int] = {}
@@ -160,7 +199,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 smallest[same] = min(smallest.get(same, doc.as_py()), doc.as_py())
                 rows.append((a, doc.as_py(), text_hash.as_py(), p - OFFSETS + 1, f - p + OFFSETS - 1, n, piece, same))
         out = []
-        for a, doc, text_hash, start, first, n, piece, same in rows:
+        for a, doc, text_hash, start, first, n, piece, same in _single_strings(rows, smallest, crowded):
             done = doc > smallest[same]
             key = a if not done else a ^ (doc * 0x5851F42D4C957F2D & 0x7FFFFFFFFFFFFFFF)
             out.append((key, doc, text_hash, start, first, n, None if done else piece, ((1 << n) - 1) << first if done else 0))
@@ -174,12 +213,21 @@ _PIECE = pa.schema(
 _PIECE_DDL = "anchor long, doc_id long, text_hash long, start long, first int, count int, piece binary, marks long"
 
 
+def cut_pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` around their ``shared`` anchors, to be compared where ``anchor`` is equal and ``marks`` 0."""
+    crowded = docs.sparkSession.sparkContext.broadcast(_crowded_anchors(shared))
+    return docs.join(shared, ["doc_id", "text_hash"]).mapInArrow(lambda batches: _cut(batches, crowded.value), _PIECE_DDL)
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Marks of all pieces, whose rows come sorted by anchor."""
 
     def judged(table: pa.Table) -> Iterator[pa.RecordBatch]:
         marks = table["marks"].to_numpy().copy()
         open_ = np.flatnonzero(marks == 0)
+        anchor = table["anchor"].to_numpy()[open_]
+        next_same = np.append(anchor[1:] == anchor[:-1], np.zeros(min(len(anchor), 1), bool))
+        open_ = open_[next_same | np.roll(next_same, 1)]  # a piece alone repeats nothing
         if len(open_):
             part = table.take(pa.array(open_))
             first, count = part["first"].to_numpy().astype(np.int64), part["count"].to_numpy().astype(np.int64)
@@ -239,9 +287,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     long = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= MATCH))
     shared = stored(_shared_anchors(long), "shared-anchors")
     copies = stored(_copies(long), "copies")
-    originals = shared.join(copies, ["doc_id", "text_hash"], "left_anti")
-    pieces = long.join(originals, ["doc_id", "text_hash"]).mapInArrow(_cut, _PIECE_DDL)
-    marked = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "doc_id long, text_hash long, start long, marks long")
+    marked = cut_pieces(long, shared.join(copies, ["doc_id", "text_hash"], "left_anti")).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "doc_id long, text_hash long, start long, marks long")
     marks = stored(marked.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "marks")).alias("found")), "repeats")
     whole = copies.select("*", F.lit(None).cast(marks.schema["found"].dataType).alias("found"), F.lit(True).alias("is_copy"))
     judged = marks.withColumn("is_copy", F.lit(False)).union(whole)

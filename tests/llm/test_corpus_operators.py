@@ -8,6 +8,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.llm import decontamination, mixing, sharding, simhash, suffix_dedup, warc
 from postlens.llm.components import components
@@ -138,7 +139,10 @@ def kept_bytes(docs: list[tuple]) -> list[tuple]:
     return sorted(out)
 
 
-def test_repeated_strings_equal_brute_force(spark):
+@pytest.mark.parametrize("crowd", [4096, 1])
+def test_repeated_strings_equal_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
+    monkeypatch.setattr(suffix_dedup, "_SAMPLE", 1)
     passage = prose(7, 20)
     rows = [(i, f"{prose(i, 15)}{passage[i : 60 + 7 * i]}{prose(100 + i, 12)}") for i in range(12)]
     rows += [(20, "ab" * 90), (21, "ab" * 40 + "c" * 70), (22, "\x00" * 60), (23, "\x00" * 49), (24, "é" * 25), (25, "xé" + "é" * 24)]
@@ -150,6 +154,18 @@ def test_repeated_strings_equal_brute_force(spark):
     assert suffix_dedup.without_repeats(no_documents(spark)).count() == 0
 
 
+def test_a_common_line_does_not_gather_in_one_group(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWD", 64)
+    monkeypatch.setattr(suffix_dedup, "_SAMPLE", 1)
+    line = prose(8, 12)
+    docs = spark.createDataFrame([(i, f"{prose(i, 20)}{line}{prose(1000 + i, 20)}") for i in range(400)], "doc_id long, text string")
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    pieces = suffix_dedup.cut_pieces(hashed, suffix_dedup._shared_anchors(hashed))
+    groups = pieces.where("marks = 0").groupBy("anchor").count()
+    assert groups.agg(F.max("count")).first()[0] < 64
+    assert sum(r.n_removed for r in suffix_dedup.without_repeats(docs).collect()) >= 399 * len(line)
+
+
 def test_long_texts_repeat_across_chunks(spark):
     text = prose(4, 160_000)
     docs = spark.createDataFrame([(1, text), (2, "z" + text)], "doc_id long, text string")
