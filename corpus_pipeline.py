@@ -24,8 +24,14 @@ def _hash_of_row() -> Column:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without letters."""
-    classify = language_id.classifier(docs, language_id.train(docs))
+    """Drop documents without a recognisable language: null texts and texts without letters.
+
+    Without labels there is no language to learn, and every text with a letter stays.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    classify = language_id.classifier(docs, model)
     judged = docs.withColumn(KEY, classify("text"))
     return judged.where(F.col(KEY)["lang_pred"] != language_id.UNKNOWN).drop(KEY)
 

@@ -205,3 +205,12 @@ def test_pipeline_stages_handle_odd_and_empty_tables(spark):
             sizes.append(docs.count())
         assert docs.columns[:5] == no_documents(spark).columns
         assert sizes[:3] == ([6, 4, 4] if sizes[0] else [0, 0, 0])
+
+
+def test_unlabelled_texts_with_letters_stay(spark):
+    import corpus_pipeline
+
+    docs = odd_documents(spark)
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept, expected = (corpus_pipeline.known_language(spark, d, "").drop("lang").collect() for d in (unlabelled, docs))
+    assert len(kept) == 6 and sorted(map(str, kept)) == sorted(map(str, expected))
