@@ -6,13 +6,26 @@ settings and return one row per document or page.
 
 from __future__ import annotations
 
+import os
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.config import new_run_dir
-from postlens.llm import decontamination, language_id, mixing, pii, quality, sharding, simhash, suffix_dedup, url_filter, warc
+from postlens.llm import (
+    decontamination,
+    language_id,
+    mixing,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    suffix_dedup,
+    token_alignment,
+    url_filter,
+    warc,
+)
 from postlens.llm.shared import stored
 
 #: Sites with a fixed verdict; the longest fitting rule decides.
@@ -134,3 +147,17 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document once strings of 50 bytes that earlier documents hold are cut."""
     found = suffix_dedup.without_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_overlaps(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut every document, and how common the overlaps are.
+
+    ``tokenizers`` is the folder of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; by
+    default the one that the environment variable TOKENIZER_DIR names.
+    """
+    home = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = table(spark, folder, "documents")
+    blocks = token_alignment.aligned(docs, f"{home}/byte_bpe_50k.json", f"{home}/piece_bpe_32k.model")
+    digest = F.transform("groups", lambda g: F.when(g != "", F.sha2(g, 256)).otherwise(""))
+    rated = token_alignment.rated_texts(stored(blocks.withColumn("groups", digest), "aligned-tokens"))
+    return rated.withColumnRenamed("groups", "groups_sha256")
