@@ -16,6 +16,7 @@ from postlens.config import new_run_dir
 from postlens.llm import (
     decontamination,
     language_id,
+    line_dedup,
     mixing,
     pii,
     quality,
@@ -161,3 +162,9 @@ def token_overlaps(spark: SparkSession, folder: str, tokenizers: str | None = No
     digest = F.transform("groups", lambda g: F.when(g != "", F.sha2(g, 256)).otherwise(""))
     rated = token_alignment.rated_texts(stored(blocks.withColumn("groups", digest), "aligned-tokens"))
     return rated.withColumnRenamed("groups", "groups_sha256")
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once lines of 20 characters or more that three documents hold are dropped."""
+    found = line_dedup.without_common_lines(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
