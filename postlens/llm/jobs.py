@@ -20,6 +20,7 @@ from postlens.llm import (
     mixing,
     pii,
     quality,
+    ranked_search,
     sharding,
     simhash,
     suffix_dedup,
@@ -168,3 +169,8 @@ def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFram
     """What stays of every document once lines of 20 characters or more that three documents hold are dropped."""
     found = line_dedup.without_common_lines(table(spark, folder, "documents"))
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, by the weight of their common terms."""
+    return ranked_search.ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
