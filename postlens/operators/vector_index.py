@@ -275,21 +275,3 @@ def recall_by_probes(requests: DataFrame, posts: DataFrame, vectors: DataFrame,
         F.coalesce(F.col("requests"), F.lit(0)).cast("long").alias("requests"),
         F.col("mean_recall").cast("double"),
     )
-
-
-def approximate_search(requests: DataFrame, posts: DataFrame, vectors: DataFrame, cells: DataFrame,
-                       probes: int) -> DataFrame:
-    """Search every request by probing ``probes`` cells, and exactly where they hold too few hits.
-
-    A request that gets ``top_k`` scored hits from its cells is done. Any other
-    has few candidates, or a model without cells, and is answered exactly, so
-    each request returns as many rows as its exact result. Every row carries its
-    exact similarity.
-    """
-    live = search.live_requests(requests)
-    matrices = centroid_matrices(cells)
-    probed = probed_search(live, posts, assign_cells(vectors, cells, matrices), cells, probes, matrices)
-    got = probed.groupBy("query_id").agg(F.count(F.lit(1)).alias("got"))
-    full = live.join(got, "query_id").where(F.col("got") >= F.col("top_k")).select("query_id")
-    exact = search.search_hits(live.join(full, "query_id", "left_anti"), posts, vectors)
-    return probed.join(full, "query_id", "left_semi").unionByName(exact)

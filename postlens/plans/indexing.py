@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.config import new_run_dir
 from postlens.operators import collapse, search, vector_index
-from postlens.operators.cells import seed_vectors, spherical_kmeans, train_cells
+from postlens.operators.cells import seed_vectors, train_cells
 from postlens.plans import inputs
+from postlens.plans.search_store import SearchStore
 from postlens.schema import ACTIVE_DIMENSION, ACTIVE_MODEL
 
 RECALL_PROBES = [1, 4, 8, 16, 64]
-APPROXIMATE_PROBES = 48
 
 
 def ann_recall_at_10(spark: SparkSession, root: str) -> DataFrame:
@@ -26,27 +27,14 @@ def ann_recall_at_10(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def learned_cells(requests: DataFrame, vectors: DataFrame, count: int = 64) -> DataFrame:
-    """``embedding_model, cell_id, centroid`` of ``count`` cells for each model that a request names.
+def approximate_search_hits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hits of every search request among the posts whose short codes score best, with exact similarities.
 
-    They are learned from the stored vectors that are as long as most query vectors of the model.
+    The posts and vectors are stored and encoded first; later searches can use the store in ``out``.
     """
-    length = F.mode(F.size("query_embedding"))
-    rows = []
-    for model, dimension in search.live_requests(requests).groupBy("embedding_model").agg(length).collect():
-        usable = (F.col("embedding_model") == model) & (F.size("embedding") == dimension) & F.exists("embedding", lambda x: x != 0)
-        of_model = vectors.where(usable).select("embedding")
-        centroids = spherical_kmeans(of_model, seed_vectors(of_model, count), iterations=2)
-        rows += [(model, n, c.tolist()) for n, c in enumerate(centroids)]
-    return vectors.sparkSession.createDataFrame(rows, "embedding_model string, cell_id long, centroid array<double>")
-
-
-def approximate_search_hits(spark: SparkSession, root: str, probes: int = APPROXIMATE_PROBES) -> DataFrame:
-    """Hits of every search request found by probing cells, with exact similarities."""
-    requests, vectors = inputs.search_requests(spark, root), inputs.post_vectors(spark, root)
-    return vector_index.approximate_search(
-        requests, inputs.posts(spark, root), vectors, learned_cells(requests, vectors), probes
-    )
+    store = SearchStore(spark, out or new_run_dir(spark, "approximate_search_hits"))
+    store.write(inputs.posts(spark, root), inputs.post_vectors(spark, root))
+    return store.approximate_hits(inputs.search_requests(spark, root))
 
 
 def train_vector_cells(spark: SparkSession, root: str, cells: int = 64, iterations: int = 10) -> DataFrame:
