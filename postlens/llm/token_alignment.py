@@ -32,7 +32,7 @@ from postlens.llm.shared import stored
 #: How byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text that are aligned together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 #: Token ends that one piece of a merge holds.
 PIECE_ENDS = 1 << 16
 #: Pairs of token ids in one broadcast, 17 bytes each.
