@@ -5,7 +5,8 @@ number of copies, the same for all documents of its source; its whole part is
 taken for sure and its fraction must be rounded to 0 or 1. Pivotal rounding pairs
 two open documents and moves word mass between them at random until one of them
 is decided. Each step keeps the total number of words and every document's
-expected share, so a source ends within one document of its target.
+expected share, so a source ends within one document of its target, and small documents
+make up for a large one that is decided last.
 
 Pairing runs inside groups of bounded size, each of which leaves at most one
 document open; the open ones meet in further rounds, a reduction tree whose depth
@@ -14,7 +15,8 @@ grows with the logarithm of the input.
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,11 +50,15 @@ def source_targets(sizes: list[tuple[str | None, int]], weights: tuple[float, ..
     return targets
 
 
-def round_pairs(group: pd.DataFrame, last: bool) -> pd.DataFrame:
-    """Decide all documents of a group but one; with ``last``, that one too."""
-    group = group.sort_values(["size", "row_id"], ascending=False, ignore_index=True)
-    size, draw = group["size"].tolist(), group["draw"].tolist()
-    chance, held = group["chance"].tolist(), None
+def round_pairs(group: pa.Table, last: bool) -> pa.Table:
+    """Decide all documents of a group but one; with ``last``, that one too.
+
+    The last one may be large, so smaller documents then make good what it adds or takes away.
+    """
+    size, row_id, draw = (group[c].to_numpy() for c in ("size", "row_id", "draw"))
+    order = np.lexsort((-row_id, -size))
+    size, draw, given = size[order].tolist(), draw[order].tolist(), group["chance"].to_numpy()[order].tolist()
+    chance, held = given.copy(), None
     for i in range(len(size)):
         if not 0 < chance[i] < 1:
             continue
@@ -71,7 +77,24 @@ def round_pairs(group: pd.DataFrame, last: bool) -> pd.DataFrame:
             chance[held], held = float(round(chance[held])), None
     if last and held is not None:
         chance[held] = float(draw[held] * 2**20 % 1 < chance[held])
-    return group.assign(chance=chance)
+    if last:
+        _make_good(size, given, chance)
+    decided = np.zeros(len(order))
+    decided[order] = chance
+    return group.set_column(group.schema.get_field_index("chance"), "chance", pa.array(decided))
+
+
+def _make_good(size: list[int], given: list[float], chance: list[float]) -> None:
+    """Turn decisions that smaller documents could not balance, from the largest document down."""
+    open_ = [i for i, before in enumerate(given) if 0 < before < 1]
+    owed = sum(given[i] * size[i] for i in open_)
+    smaller = sum(size[i] for i in open_)
+    for i in open_:
+        smaller -= size[i]
+        miss = [max(-left, left - smaller, 0) for left in (owed, owed - size[i])]
+        if miss[int(chance[i])] > miss[1 - int(chance[i])]:
+            chance[i] = 1 - chance[i]
+        owed -= chance[i] * size[i]
 
 
 def mix(
@@ -117,10 +140,10 @@ def mix(
     while True:
         last = parts <= 1
 
-        def decide(group: pd.DataFrame) -> pd.DataFrame:
+        def decide(group: pa.Table) -> pa.Table:
             return round_pairs(group, last)  # pickled before the next round changes it
 
-        state = stored(state.groupBy("source", "part").applyInPandas(decide, _SCHEMA), "rounded")
+        state = stored(state.groupBy("source", "part").applyInArrow(decide, _SCHEMA), "rounded")
         is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
         decided.append(state.where(~is_open))
         if last:
