@@ -44,6 +44,8 @@ HEADERS = {
     "refers_to": ("WARC-Refers-To", "<urn:record:", ">"),
     "payload_digest": ("WARC-Payload-Digest", "sha256:", ""),
 }
+#: What a revisit record says about the record that it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP = struct.Struct("<4sIBBHccHI")
 _KEPT = "!#$&'()*+,/:;=?@[]-._~"
 
@@ -55,6 +57,8 @@ def encode_record(row) -> bytes:
     for column, (name, before, after) in HEADERS.items():
         if row[column] is not None:
             lines.append(f"{name}: {before}{quote(row[column], _KEPT)}{after}")
+    if row["record_type"] == "revisit":
+        lines.append(f"WARC-Profile: {SAME_PAYLOAD}")
     lines += ["Content-Type: application/octet-stream", f"Content-Length: {len(payload)}", "", ""]
     record = "\r\n".join(lines).encode() + payload + b"\r\n\r\n"
     packer = zlib.compressobj(4, zlib.DEFLATED, -15)
@@ -63,44 +67,80 @@ def encode_record(row) -> bytes:
     return head + body + struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
 
 
+def _unmarked(value: str, before: str, after: str) -> str:
+    """``value`` without this library's marks, or without the angle brackets of other writers' ids."""
+    for first, last in ((before, after), ("<", ">") if after else ("", "")):
+        if value.startswith(first) and value.endswith(last):
+            return value[len(first) : len(value) - len(last)]
+    return value
+
+
 def parse_headers(head: bytes) -> dict[str, str | None]:
-    """The columns that a record's headers hold."""
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
+    """The columns that a record's headers hold; names count in any case."""
+    pairs = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
     row: dict[str, str | None] = {}
     for column, (name, before, after) in HEADERS.items():
-        value = fields.get(name)
-        row[column] = None if value is None else unquote(value.removeprefix(before).removesuffix(after))
+        value = fields.get(name.lower())
+        row[column] = None if value is None else unquote(_unmarked(value, before, after))
     return row
 
 
-def read_records(file, wanted, with_payload: bool) -> Iterator[tuple[dict, bytes | None]]:
-    """Headers and payloads of the records whose headers pass ``wanted``."""
+class Member:
+    """One gzip member of an archive, unpacked piece by piece."""
+
+    def __init__(self, file, ahead: bytes, name: str):
+        self.file, self.ahead, self.name = file, ahead, name
+        self.start, self.unpack = file.tell() - len(ahead), zlib.decompressobj(31)
+
+    def pieces(self, size: int) -> Iterator[bytes]:
+        """Up to ``size`` unpacked bytes at a time, until the member ends; an archive that is cut off is an error."""
+        while not self.unpack.eof:
+            packed = self.ahead or self.file.read(1 << 16)
+            if not packed:
+                raise ValueError(f"{self.name}: the archive ends inside the record at byte {self.start}")
+            piece = self.unpack.decompress(packed, size)
+            self.ahead = self.unpack.unused_data if self.unpack.eof else self.unpack.unconsumed_tail
+            yield piece
+
+    def head(self) -> tuple[bytes, bytes]:
+        """The record's headers and what was unpacked beyond them."""
+        text = b""
+        for piece in self.pieces(1 << 12):
+            text += piece
+            if b"\r\n\r\n" in text:
+                head, _, rest = text.partition(b"\r\n\r\n")
+                return head, rest
+        raise ValueError(f"{self.name}: the headers of the record at byte {self.start} have no end")
+
+    def leave(self, length: int) -> bytes:
+        """Jump to the end of the member, ``length`` bytes from its start; returns what is read beyond it."""
+        beyond = self.file.tell() - self.start - length
+        if beyond <= 0:
+            self.file.seek(self.start + length)
+        return self.ahead[-beyond:] if beyond > 0 else b""
+
+
+def read_records(file, wanted, with_payload: bool, name: str = "archive") -> Iterator[tuple[dict, bytes | None]]:
+    """Headers and payloads of the records whose headers pass ``wanted``; other payloads are not kept."""
     ahead = b""
     while ahead := ahead or file.read(1 << 16):
-        start, unpack, text = file.tell() - len(ahead), zlib.decompressobj(31), b""
-        length = None
         if len(ahead) < _GZIP.size:
             ahead += file.read(_GZIP.size)
-        if ahead[3] & 4 and ahead[12:14] == b"SL":
-            length = _GZIP.unpack_from(ahead)[-1]
-        while b"\r\n\r\n" not in text:
-            text += unpack.decompress(ahead, 1 << 12)
-            ahead = unpack.unconsumed_tail or (b"" if unpack.eof else file.read(1 << 16))
-        head, _, rest = text.partition(b"\r\n\r\n")
+        length = _GZIP.unpack_from(ahead)[-1] if len(ahead) >= _GZIP.size and ahead[3] & 4 and ahead[12:14] == b"SL" else None
+        member = Member(file, ahead, name)
+        head, rest = member.head()
         row = parse_headers(head)
         keep = wanted(row)
         if length and not (keep and with_payload):
-            end = file.tell()
-            ahead = ahead[len(ahead) - (end - start - length) :] if start + length < end else b""
-            if not ahead:
-                file.seek(start + length)
+            ahead = member.leave(length)
+        elif keep and with_payload:
+            rest = b"".join([rest, *member.pieces(1 << 20)])
+            ahead = member.ahead
         else:
-            parts = [rest]
-            while not unpack.eof:
-                parts.append(unpack.decompress(ahead or file.read(1 << 16)))
-                ahead = b""
-            ahead = unpack.unused_data
-            rest = b"".join(parts) if keep else b""
+            for _ in member.pieces(1 << 16):
+                pass
+            ahead = member.ahead
         if keep:
             yield row, rest[:-4] if with_payload else None
 
@@ -145,7 +185,7 @@ class WarcReader(DataSourceReader):
         wanted = lambda row: all(row[c] in values for c, values in self.allowed.items())
         for path in partition.paths:
             with system.open_input_file(path) as file:
-                for row, payload in read_records(file, wanted, self.with_payload):
+                for row, payload in read_records(file, wanted, self.with_payload, path):
                     yield (*(row[c] for c in HEADERS), payload)
 
 
