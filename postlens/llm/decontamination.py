@@ -19,9 +19,10 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from postlens.llm.shared import stored
 
@@ -32,13 +33,15 @@ from postlens.llm.shared import stored
 MASKS = {(0, 1, 2, 3): math.inf, (0, 1, 2, 4): 15, (0, 1, 3, 4): 6, (0, 2, 3, 4): 6}
 #: Below this similarity all texts get all masks, and a text with scattered changes can be missed.
 SURE_SIMILARITY = 0.8
-#: Shorter test texts are everyday phrases and are not searched.
+#: Shorter test texts are everyday phrases; they count only where they fill a whole line.
 MIN_WORDS = 5
 #: Of a longer test text, a passage of this many words is enough.
 PIECE_WORDS = 50
 #: Words of test text in one broadcast block (about 70 bytes each).
 BLOCK_WORDS = 1_000_000
-_WORD = re.compile(r"\w+")
+#: Scripts written without spaces, in which every character counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 _FILTER_BITS = 24
 #: Common seeds of a document and the test texts that are judged at once.
 _SEEDS = 1 << 14
@@ -63,25 +66,18 @@ def seed_hashes(codes: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return hashes
 
 
-def window_sizes(n_words: int) -> set[int]:
-    """Numbers of consecutive words of a test text that count as a passage of it.
-
-    A text of at most ``PIECE_WORDS`` words counts as a whole. Of a longer one,
-    any ``PIECE_WORDS`` words do, and any part as long as those of an even cut.
-    """
-    parts = -(-n_words // PIECE_WORDS)
-    return {min(n_words, PIECE_WORDS), n_words // parts, -(-n_words // parts)}
-
-
 class SeedBlock:
     """Test texts, one after the other in ``codes``, with their seeds sorted by hash."""
 
     def __init__(self, items: list[tuple[object, str]], similarity: float):
         self.similarity, self.owners, keys = similarity, [], []
         texts: dict[bytes, int] = {}
+        self.short: dict[bytes, list] = {}
         for item_id, text in items:
             codes = word_codes(text)
             if len(codes) < MIN_WORDS:
+                if len(codes):
+                    self.short.setdefault(codes.tobytes(), []).append(item_id)
                 continue
             number = texts.setdefault(codes.tobytes(), len(self.owners))
             if number == len(self.owners):
@@ -121,7 +117,7 @@ class SeedBlock:
     def matches(self, text: str | None) -> Iterator[tuple[object, int, int, int]]:
         """``(item_id, first_word, n_words, n_equal)`` of each test text found, at its best place."""
         codes = word_codes(text)
-        best: dict[int, tuple[int, int, int]] = {}
+        best: dict[int, tuple[int, int]] = {}
         for at, place in self._common_seeds(codes):
             number = np.searchsorted(self.ends, place, "right")
             begin = np.where(number > 0, self.ends[number - 1], 0)
@@ -136,25 +132,39 @@ class SeedBlock:
             equal = self.codes[words] == codes[words + np.repeat(shift, high - low)]
             start = np.cumsum(high - low) - (high - low)
             n_words = self.ends[number] - begin
-            least = self.similarity * np.where(n_words > PIECE_WORDS, PIECE_WORDS // 2, n_words)
+            least = self.similarity * np.minimum(n_words, PIECE_WORDS)
             for i in np.flatnonzero(np.add.reduceat(equal, start, dtype=np.int64) >= least).tolist():
                 self._judge(best, int(number[i]), int(low[i] - begin[i]), int(low[i] + shift[i]), equal[start[i] : start[i] + high[i] - low[i]])
-        for number, (n_equal, n_words, first) in best.items():
+        for number, (n_equal, first) in best.items():
+            n_words = min(int(self.ends[number] - (self.ends[number - 1] if number else 0)), PIECE_WORDS)
             for item_id in self.owners[number]:
-                yield item_id, -first, -n_words, n_equal
-
-    def _judge(self, best: dict[int, tuple[int, int, int]], number: int, offset: int, first: int, equal: np.ndarray) -> None:
+                yield item_id, -first, n_words, n_equal
+        if self.short:
+            yield from self._whole_lines(text)
+
+    def _whole_lines(self, text: str | None) -> Iterator[tuple[object, int, int, int]]:
+        """The very short test texts that fill a line, each where it does so first."""
+        seen, first = set(), 0
+        for line in (text or "").split("\n"):
+            codes = word_codes(line)
+            if len(codes) < MIN_WORDS and (key := codes.tobytes()) in self.short and key not in seen:
+                seen.add(key)
+                for item_id in self.short[key]:
+                    yield item_id, first, len(codes), len(codes)
+            first += len(codes)
+
+    def _judge(self, best: dict[int, tuple[int, int]], number: int, offset: int, first: int, equal: np.ndarray) -> None:
         """Note the best passage of a text whose words from ``offset`` on meet the document's from ``first`` on."""
         n_words = int(self.ends[number] - (self.ends[number - 1] if number else 0))
-        for size in window_sizes(n_words):
-            # A passage may hang over either end of the document, but not of the text.
-            before, after = min(offset, size), min(n_words - offset - len(equal), size)
-            sums = np.cumsum(np.concatenate([np.zeros(before + 1, np.int64), equal, np.zeros(after, np.int64)]))
-            counts = sums[size:] - sums[:-size]
-            at = int(counts.argmax())
-            if counts[at] >= self.similarity * size:
-                found = (int(counts[at]), -size, -max(first - before + at, 0))
-                best[number] = max(best.get(number, found), found)
+        size = min(n_words, PIECE_WORDS)
+        # A passage may hang over either end of the document, but not of the text.
+        before, after = min(offset, size), min(n_words - offset - len(equal), size)
+        sums = np.cumsum(np.concatenate([np.zeros(before + 1, np.int64), equal, np.zeros(after, np.int64)]))
+        counts = sums[size:] - sums[:-size]
+        at = int(counts.argmax())
+        if counts[at] >= self.similarity * size:
+            found = (int(counts[at]), -max(first - before + at, 0))
+            best[number] = max(best.get(number, found), found)
 
 
 def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -185,26 +195,28 @@ def contaminated(
     """Test texts found in documents: ``(doc_id, item_id, first_word, n_words, n_equal)``.
 
     A document holds a test text if ``similarity`` of its words stand in place
-    somewhere in the document. Case and punctuation do not count. Of test texts of
-    over 50 words, any passage of 50 words is enough, or of as many as each part has
-    when the text is cut evenly into parts of at most 50; the row tells the best one.
-    Texts under five words are not searched. Documents without a match, and null or
+    somewhere in the document. Case and punctuation do not count, and characters of scripts
+    without spaces are words. Of test texts of over 50 words, any passage of 50 words is
+    enough; the row tells the best one. Texts under five words must fill a whole line. Documents without a match, and null or
     empty texts, give no row; repeated rows of either table give repeated rows.
     Nothing is missed at a ``similarity`` of 0.8 or more.
     """
     spark, found = docs.sparkSession, None
     chosen = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     types = dict(tests.dtypes)
+    item_type = to_arrow_type(tests.schema[item_col].dataType)
     schema = _OUTPUT.format(id=dict(chosen.dtypes)["doc_id"], item=types[item_col])
     for block in _blocks(tests.select(item_col, item_text_col).toLocalIterator(), similarity):
         shared = spark.sparkContext.broadcast(block)
 
-        def search(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                rows = [(i, *m) for i, text in zip(frame.doc_id, frame.text, strict=True) for m in shared.value.matches(text)]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "n_words", "n_equal"])
+        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = [(i, *m) for i, text in enumerate(batch.column(1)) for m in shared.value.matches(text.as_py())]
+                place, item, *numbers = zip(*rows, strict=True) if rows else ((),) * 5
+                columns = [batch.column(0).take(pa.array(place, pa.int64())), pa.array(item, item_type), *(pa.array(n, pa.int32()) for n in numbers)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "first_word", "n_words", "n_equal"])
 
-        part = stored(chosen.mapInPandas(search, schema), "contaminated")
+        part = stored(chosen.mapInArrow(search, schema), "contaminated")
         shared.unpersist()
         found = part if found is None else found.union(part)
     return found
