@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
@@ -192,11 +193,16 @@ def _bounds(batches: Iterator[pa.RecordBatch], block: QueryBlock) -> Iterator[tu
             yield keys, block.bounds(batch.column("width")[i].as_py(), lengths, batch.column("bitmaps")[i].as_buffer())
 
 
-def _scored(docs: DataFrame, wanted: DataFrame, block: Broadcast, id_type: str) -> DataFrame:
-    """``(query, doc_id, score)`` of the documents and queries in ``wanted``, above 0."""
+def _scored(docs: DataFrame, wanted: DataFrame, block: Broadcast, id_type: str, k: int) -> DataFrame:
+    """``(query, doc_id, score)`` of the documents and queries in ``wanted``, above 0.
+
+    A task passes on its ``k`` best documents of each query, however many copies tie.
+    """
     queries = wanted.groupBy("key").agg(F.collect_set("query").alias("queries"))
+    names = ["query", "doc_id", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = None
         for batch in batches:
             rows = [
                 (q, i, s)
@@ -205,7 +211,14 @@ def _scored(docs: DataFrame, wanted: DataFrame, block: Broadcast, id_type: str)
                 if s > 0
             ]
             query, place, points = (pa.array(x, pa.int64()) for x in (zip(*rows, strict=True) if rows else ((), (), ())))
-            yield pa.RecordBatch.from_arrays([query, batch.column(0).take(place), points], ["query", "doc_id", "score"])
+            found = pa.table([query, batch.column(0).take(place), points], names)
+            found = found if best is None else pa.concat_tables([best, found])
+            order = [("query", "ascending"), ("score", "descending"), ("doc_id", "ascending")]
+            found = found.take(pc.sort_indices(found, order, null_placement="at_start"))
+            query = found["query"].to_numpy()
+            best = found.filter(pa.array(np.arange(len(query)) - np.searchsorted(query, query) < k))
+        if best is not None:
+            yield from best.combine_chunks().to_batches()
 
     chosen = docs.join(queries, "key").select("doc_id", "queries", "text")
     return chosen.mapInArrow(score, f"query long, doc_id {id_type}, score long")
@@ -251,11 +264,11 @@ def ranked_documents(
         weight = F.floor(1000 * F.log((2 * F.lit(n_docs) + 2) / (2 * F.col("df") + 1)))
         weights = {bytes(r.term): r.weight for r in counted.select("term", weight.alias("weight")).collect()}
         block = spark.sparkContext.broadcast(QueryBlock(some, weights, n_docs, n_terms))
-        first = _scored(named, _highest(index, block, k), block, id_type)
+        first = _scored(named, _highest(index, block, k), block, id_type, k)
         least = np.zeros(len(some))
         for r in first.groupBy("query").agg(F.count("*").alias("n"), F.min("score").alias("least")).where(F.col("n") >= k).collect():
             least[r.query] = r.least
-        found = _scored(named, _reaching(index, block, least), block, id_type)
+        found = _scored(named, _reaching(index, block, least), block, id_type, k)
         best = stored(_top(found, ["query"], [F.col("score").desc(), F.col("doc_id")], k), "ranked")
         names = spark.createDataFrame([(n, item) for n, (item, _) in enumerate(some)], f"query long, item_id {item_type}")
         results.append(best.join(F.broadcast(names), "query").select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
