@@ -32,13 +32,29 @@ WRITTEN_CSV = {
 }
 
 
-def _fields(record: Column) -> Column:
+def fields_of(record: Column) -> Column:
     """The fields of one record as read, without their quotes."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1))
     inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
     return F.transform(raw, lambda f: F.when(f.startswith('"'), inner(f)).otherwise(f))
 
 
+def records_of(text: Column) -> Column:
+    """The records of a CSV text, without empty lines."""
+    body = F.regexp_replace(text, "^\ufeff", "")
+    return F.filter(F.regexp_extract_all(body, F.lit(_RECORD), F.lit(1)), lambda r: r != "")
+
+
+def bound_fields(fields: Column, names: tuple[str, ...] | list[str]) -> list[Column]:
+    """The named fields of a record, found by the column ``header``, the names in reverse order."""
+
+    def bound(name: str) -> Column:
+        place = F.array_position("header", name)
+        return F.when(place > 0, F.get(fields, (F.size("header") - place).cast("int"))).alias(name)
+
+    return [bound(name) for name in names]
+
+
 def parse_csv_files(files: DataFrame, path_col: str, body_col: str, required: tuple[str, ...] = ()) -> DataFrame:
     """Export records of a table with one CSV file per row.
 
@@ -47,27 +63,22 @@ def parse_csv_files(files: DataFrame, path_col: str, body_col: str, required: tu
     header names the last counts. A file whose header lacks a ``required`` column
     is an error; files without any record give no row.
     """
-    body = F.regexp_replace(F.col(body_col), "^\ufeff", "")
-    records = F.filter(F.regexp_extract_all(body, F.lit(_RECORD), F.lit(1)), lambda r: r != "")
-    split = files.select(F.col(path_col).alias("src_file"), records.alias("records"))
-    split = split.where(F.size("records") > 0).withColumn("header", F.reverse(_fields(F.get("records", F.lit(0)))))
+    split = files.select(F.col(path_col).alias("src_file"), records_of(F.col(body_col)).alias("records"))
+    split = split.where(F.size("records") > 0).withColumn("header", F.reverse(fields_of(F.get("records", F.lit(0)))))
     for name in required:
         missing = F.concat(F.col("src_file"), F.lit(f": missing required column {name}"))
         split = split.where(F.assert_true(F.array_contains("header", name), missing).isNull())
     rows = split.select("src_file", "header", F.posexplode("records").alias("row_no", "record")).where("row_no > 0")
-    rows = rows.select("src_file", "header", F.col("row_no").cast("long"), _fields(F.col("record")).alias("fields"))
-
-    def bound(name: str) -> Column:
-        place = F.array_position("header", name)
-        return F.when(place > 0, F.get("fields", (F.size("header") - place).cast("int"))).alias(name)
+    rows = rows.select("src_file", "header", F.col("row_no").cast("long"), fields_of(F.col("record")).alias("fields"))
 
-    return rows.select("src_file", "row_no", *map(bound, EXPORT_FIELDS))
+    return rows.select("src_file", "row_no", *bound_fields(F.col("fields"), EXPORT_FIELDS))
 
 
 def read_export_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Export records (``src_file, row_no`` and the nine text fields) of the CSV files at ``paths``.
 
-    A path that matches no file is an error. A file is one Spark string, so it must be under 2 GB.
+    A path that matches no file is an error. A file is one Spark string, so it must be under 2 GB;
+    ``large_csv.read_large_csv`` reads larger ones.
     """
     files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
     return parse_csv_files(files, "path", "value", REQUIRED_HEADERS)
