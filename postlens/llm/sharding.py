@@ -17,6 +17,8 @@ from postlens.config import new_run_dir
 
 #: Text bytes that one bucket holds on average; a task keeps one bucket in memory.
 BUCKET_BYTES = 32 << 20
+#: Helper columns that the result does not have.
+BUCKET, ROW_HASH = "__bucket", "__row_hash"
 
 
 def shuffled_shards(
@@ -25,7 +27,7 @@ def shuffled_shards(
     """Write all rows of ``docs`` in random order, and read them back with ``shard`` and ``slot``.
 
     ``slot`` counts from 0 in each shard without gaps. Existing columns named
-    ``shard``, ``slot`` or ``bucket`` are replaced. The order depends on the rows
+    ``shard`` or ``slot`` are replaced; all others stay. The order depends on the rows
     and the seed alone. Rows that are equal in every column share a bucket; null
     texts count as empty. An empty table gives an empty result.
 
@@ -33,26 +35,26 @@ def shuffled_shards(
     folder), one folder per shard, rows in slot order within each file. The start
     of each bucket, one number, is all that the driver keeps.
     """
-    docs = docs.drop("shard", "slot", "bucket")
+    docs = docs.drop("shard", "slot")
     columns = docs.columns
     stats = docs.agg(F.sum(F.octet_length(text_col)).alias("size"), F.count("*").alias("n")).first()
     buckets, n = 1 + (stats["size"] or 0) // bucket_bytes, stats["n"]
-    scattered = docs.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(buckets)).cast("long"))
-    counts = dict(scattered.groupBy("bucket").count().collect())
+    scattered = docs.withColumn(BUCKET, F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(buckets)).cast("long"))
+    counts = dict(scattered.groupBy(BUCKET).count().collect())
     starts = np.cumsum([0, *(counts.get(b, 0) for b in range(buckets))])
 
     def permute(bucket: pa.Table) -> pa.Table:
-        at = bucket["bucket"][0].as_py()
-        order = np.lexsort([bucket["row_hash"].to_numpy()])
+        at = bucket[BUCKET][0].as_py()
+        order = np.lexsort([bucket[ROW_HASH].to_numpy()])
         np.random.default_rng([seed, at]).shuffle(order)
         place = np.arange(len(order)) + starts[at]
         shard = place * shards // n
-        bucket = bucket.drop_columns(["bucket", "row_hash"]).take(pa.array(order))
+        bucket = bucket.drop_columns([BUCKET, ROW_HASH]).take(pa.array(order))
         return bucket.append_column("slot", pa.array(place - -(-shard * n // shards))).append_column("shard", pa.array(shard.astype(np.int32)))
 
     schema = docs.withColumns({"slot": F.lit(0).cast("long"), "shard": F.lit(0)}).schema
-    hashed = scattered.withColumn("row_hash", F.xxhash64(*columns))
-    written = hashed.groupBy("bucket").applyInArrow(permute, schema)
+    hashed = scattered.withColumn(ROW_HASH, F.xxhash64(*columns))
+    written = hashed.groupBy(BUCKET).applyInArrow(permute, schema)
     path = path or new_run_dir(docs.sparkSession, "shards")
     written.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)
