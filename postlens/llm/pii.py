@@ -59,6 +59,9 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(8, 15)),
 )
 
+#: Matches of one text whose places are summed up together.
+SPANS_AT_ONCE = 256
+
 SECRET = "secret"
 SECRET_PATTERN = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{12,}+"
 #: Characters before a candidate that the labelers see.
@@ -66,7 +69,7 @@ CONTEXT = 24
 #: Labelers of credentials, each a pattern over "context, line feed, candidate".
 LABELERS = (
     r"\n(?:[0-9a-f]{16,}|[A-Z0-9]{16,})$",
-    r"\n(?:AKIA|ASIA|AIza|ghp|gho|sk|pk|xox)|(?i:password|passwd|pwd|token|secret|api.?key|credential)[^A-Za-z0-9]*\n",
+    r"\n(?:AKIA|ASIA|AIza)|(?<![A-Za-z0-9])(?:gh[opsu]|sk|pk|xox[abprs])[_-](?:live_|test_|proj-)?\n|(?i:password|passwd|pwd|token|secret|api.?key|credential)[^A-Za-z0-9]*\n",
     r"[=:]\s*[\"']?\n",
 )
 
@@ -74,16 +77,26 @@ LABELERS = (
 def located(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` as ``array<struct<start, end, value>>``, in code points, end exclusive."""
 
-    def place(found: Column, gaps: Column) -> Column:
-        def step(done: Column, i: Column) -> Column:
-            start = done["at"] + F.length(F.get(gaps, i))
-            end = start + F.length(F.get(found, i))
-            span = F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("value"))
-            return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def step(found: Column, gaps: Column, done: Column, i: Column) -> Column:
+        start = done["at"] + F.length(F.get(gaps, i))
+        end = start + F.length(F.get(found, i))
+        span = F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("value"))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
+    def place(found: Column, gaps: Column) -> Column:
+        # Spans are listed block by block, so that a growing list is copied within its block only.
         none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda done: done["spans"])
+        blocks = F.sequence(F.lit(0), F.floor((F.size(found) - 1) / SPANS_AT_ONCE).cast("int"))
+        members = lambda b: F.sequence(b * SPANS_AT_ONCE, F.least((b + 1) * SPANS_AT_ONCE, F.size(found)) - 1)
+        length = lambda total, i: total + F.length(F.get(gaps, i)) + F.length(F.get(found, i))
+        lengths = F.transform(blocks, lambda b: F.aggregate(members(b), F.lit(0), length))
+
+        def spans(lengths: Column, b: Column) -> Column:
+            at = F.aggregate(F.slice(lengths, F.lit(1), b), F.lit(0), lambda total, n: total + n)
+            start = F.struct(at.alias("at"), none.alias("spans"))
+            return F.aggregate(members(b), start, lambda done, i: step(found, gaps, done, i), lambda done: done["spans"])
+
+        return let(lengths, lambda lengths: F.flatten(F.transform(blocks, lambda b: spans(lengths, b))))
 
     def search(found: Column) -> Column:
         return F.when(F.size(found) > 0, let(F.split(text, pattern, -1), lambda gaps: place(found, gaps)))

@@ -7,8 +7,9 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from postlens.llm import decontamination, mixing, warc
+from postlens.llm import decontamination, mixing, pii, sharding, warc
 from tests.llm.rows import prose
 
 
@@ -89,3 +90,22 @@ def test_texts_without_spaces_and_very_short_texts():
     assert found(f"他说{sentence}真的") == ["long"] and found(sentence[:10]) == []
     assert found("Which animal?\n blue  WHALE\nend") == ["short"] and found("a blue whale swims") == []
     assert [m[1] for m in block.matches("Which animal?\nBlue whale")] == [2]
+
+
+def test_shards_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, "x", i, -i, 7) for i in range(20)], "doc_id long, text string, bucket long, row_hash long, shard int")
+    found = sharding.shuffled_shards(docs, shards=3)
+    assert found.columns == ["doc_id", "text", "bucket", "row_hash", "slot", "shard"]
+    assert sorted((r.doc_id, r.bucket, r.row_hash) for r in found.collect()) == [(i, i, -i) for i in range(20)]
+
+
+def test_places_of_very_many_matches(spark):
+    text = "é ab@c.de," * 2000
+    found = pii.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s.start, s.end) for s in found.email] == [(10 * i + 2, 10 * i + 9) for i in range(2000)]
+
+
+def test_key_prefixes_count_as_context(spark):
+    spans = spark.createDataFrame([(t, t.index("Q")) for t in ("key ghp_Qa1b2c3d4e5f6", "key sk-Qa1b2c3d4e5f6", "task-Qa1b2c3d4e5f6")], "text string, at int")  # made-up keys
+    span = F.struct(F.col("at").alias("start"), F.substring("text", F.col("at") + 1, F.lit(99)).alias("value"))
+    assert [r[0] // 100 >> 1 & 1 for r in spans.select(pii.feature_code(F.col("text"), span)).collect()] == [1, 1, 0]
