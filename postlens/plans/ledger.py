@@ -96,12 +96,12 @@ class LedgerTable:
     def is_committed(self, key: str) -> bool:
         return not self.commits().where(F.col("batch") == key).isEmpty()
 
-    def write_batch(self, key: str, df: DataFrame, sort_by: list[str] | None = None) -> None:
-        """Write (or rewrite) the data folder of batch ``key``; not yet visible."""
+    def write_batch(self, key: str, df: DataFrame, sort_by: list[str] | None = None, **options: str) -> None:
+        """Write (or rewrite) the data folder of batch ``key``, with ``options`` of the Parquet writer; not yet visible."""
         out = df
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
-        writer = out.write.mode("overwrite")
+        writer = out.write.mode("overwrite").options(**options)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.data_path}/batch={key}")
