@@ -53,6 +53,18 @@ DEFAULT_PATTERNS = tuple(
 )
 
 
+def rules_of(table: DataFrame) -> list[UrlRule]:
+    """Rules from a table with columns ``text``, ``verdict`` and ``site``, each once; ``site`` may be null.
+
+    Rules without a text are left out. A verdict other than ``allow`` or ``block`` is an error.
+    """
+    rows = table.where(F.length("text") > 0).select("text", "verdict", F.coalesce("site", F.lit(False))).distinct().collect()
+    wrong = [text for text, verdict, _ in rows if verdict not in ("allow", "block")]
+    if wrong:
+        raise ValueError(f"rules without a verdict of allow or block: {', '.join(sorted(wrong)[:5])}")
+    return [UrlRule(*row) for row in sorted(rows)]
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The lower-cased host and the path; both empty for null and for URLs without ``://``."""
     parts = r"(?s)^.*?://([^/?#]*)([^?#]*)"
