@@ -78,6 +78,10 @@ class PostStore:
 
     # -- loading -------------------------------------------------------------
 
+    def barred_ids(self, skip: str = "") -> DataFrame:
+        """Ids that a load must not add: those stored, except by batch ``skip``."""
+        return self.posts_table.read(skip=skip).select("id")
+
     def pending_files(self, records: DataFrame) -> DataFrame:
         """``src_file, part`` of export files with rows that no load has covered.
 
@@ -135,7 +139,7 @@ class PostStore:
             key = f"f{done:08d}"
             good = verdicts.where("status = 'loaded'")
             typed = normalize_records(scope.join(good, "src_file", "left_semi"))
-            held = self.posts_table.read(skip=key).select("id")
+            held = self.barred_ids(skip=key)
             fresh = first_record_per_id(typed).join(held, "id", "left_anti")
             stored = fresh.withColumn("raw_payload", F.lit("{}")).select(*[f.name for f in STORED_POSTS.fields])
             self.posts_table.write_batch(key, stored, sort_by=["date"])
