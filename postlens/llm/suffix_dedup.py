@@ -23,6 +23,7 @@ filed under their own hash, so that only equal strings meet.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 from itertools import groupby
 
@@ -47,6 +48,8 @@ _BLOCK = 1 << 17
 CROWD = 1 << 12
 #: One document in so many is looked at to find such anchors.
 _SAMPLE = 16
+#: Anchors are compared in so many shares, one after the other: only one share's pieces are on disk at a time.
+SHARES = 2
 
 
 def anchor_hashes(data: np.ndarray) -> np.ndarray:
@@ -255,6 +258,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from judged(rest)
 
 
+def _marked_share(docs: DataFrame, shared: DataFrame, share: int) -> DataFrame:
+    """The repeated strings around one share of the ``shared`` anchors."""
+    own = F.filter("anchors", lambda anchor: F.pmod(anchor, F.lit(SHARES)) == share)
+    chosen = shared.withColumn("anchors", own).where(F.size("anchors") > 0)
+    pieces = cut_pieces(docs, chosen).repartition("anchor").sortWithinPartitions("anchor")
+    return pieces.mapInArrow(_compare, "doc_id long, text_hash long, start long, marks long")
+
+
 def _copies(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_hash)`` of the documents whose whole text a smaller document holds."""
     texts = docs.select("doc_id", "text_hash", F.xxhash64(F.lit(1), "text").alias("second_hash"))
@@ -287,7 +298,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     long = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= MATCH))
     shared = stored(_shared_anchors(long), "shared-anchors")
     copies = stored(_copies(long), "copies")
-    marked = cut_pieces(long, shared.join(copies, ["doc_id", "text_hash"], "left_anti")).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "doc_id long, text_hash long, start long, marks long")
+    shared = shared.join(copies, ["doc_id", "text_hash"], "left_anti")
+    marked = reduce(DataFrame.union, [stored(_marked_share(long, shared, share), "marked-strings") for share in range(SHARES)])
     marks = stored(marked.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "marks")).alias("found")), "repeats")
     whole = copies.select("*", F.lit(None).cast(marks.schema["found"].dataType).alias("found"), F.lit(True).alias("is_copy"))
     judged = marks.withColumn("is_copy", F.lit(False)).union(whole)

@@ -166,6 +166,21 @@ def test_a_common_line_does_not_gather_in_one_group(spark, monkeypatch):
     assert sum(r.n_removed for r in suffix_dedup.without_repeats(docs).collect()) >= 399 * len(line)
 
 
+def test_pieces_are_compared_in_shares(spark, monkeypatch):
+    sizes, cut = [], suffix_dedup.cut_pieces
+
+    def counted(docs, shared):
+        pieces = cut(docs, shared)
+        sizes.append(pieces.count())
+        return pieces
+
+    monkeypatch.setattr(suffix_dedup, "cut_pieces", counted)
+    common = prose(9, 300)
+    docs = spark.createDataFrame([(i, f"{prose(i, 20)}{common}") for i in range(20)], "doc_id long, text string")
+    assert sum(r.n_removed for r in suffix_dedup.without_repeats(docs).collect()) >= 19 * len(common)
+    assert max(sizes) < 0.7 * sum(sizes)
+
+
 def test_long_texts_repeat_across_chunks(spark):
     text = prose(4, 160_000)
     docs = spark.createDataFrame([(1, text), (2, "z" + text)], "doc_id long, text string")
