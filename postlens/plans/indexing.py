@@ -69,12 +69,6 @@ def train_vector_cells(spark: SparkSession, root: str, cells: int = 64, iteratio
 
 def collapse_similar_hits(spark: SparkSession, root: str, threshold: float = 0.95) -> DataFrame:
     """Fold each request's hits that share text or nearly share a vector into one row with a count."""
-    requests = inputs.search_requests(spark, root)
-    posts = inputs.posts(spark, root)
-    k = search.max_top_k(requests)
-    if k <= 0:
-        return spark.createDataFrame([], collapse.OUTPUT)
-    scored = search.scored_candidates(requests, posts, inputs.post_vectors(spark, root), with_vector=True)
-    ranked = search.rank_hits(scored, k)
-    hits = ranked.join(posts.select("id", "content"), "id", "inner")
-    return collapse.collapse_hits(hits, threshold)
+    requests, posts, vectors = inputs.search_requests(spark, root), inputs.posts(spark, root), inputs.post_vectors(spark, root)
+    hits = search.with_scoring_vectors(search.ranked_hits(requests, posts, vectors), requests, vectors)
+    return collapse.collapse_hits(hits.join(posts.select("id", "content"), "id"), threshold)
