@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.operators import search
+from postlens.operators.candidates import best_candidates, collected_requests
 from postlens.operators.requests import request_chunks
 
 # Kernels defined here are shipped to Python workers by value, so workers do
@@ -163,43 +164,31 @@ def probed_search(
     ``indexed`` is the output of :func:`assign_cells` (vectors with ``cell_id``).
     Hits with a NULL score are dropped; otherwise as exact search.
     """
-    live = search.live_requests(requests)
-    probe = probed_cells(live, cells, probes, matrices)
-    reqs = search.prepared_requests(live)
-    # Vectors of the probed cells only. The broadcast side has at most one row
-    # per cell, and the cell count is checked in centroid_matrices.
-    vec = indexed.where(F.col("cell_id").isNotNull()).join(
-        F.broadcast(probe.select("q_model", "cell_id").distinct()),
-        (indexed["embedding_model"] == F.col("q_model")) & (indexed["cell_id"] == probe["cell_id"]),
-        "left_semi",
-    )
-    candidates = _scored_in_cells(reqs, posts, vec, probe)
-    k = search.max_top_k(requests)
-    if k <= 0:
-        return search.search_hits(requests.limit(0), posts, indexed)
-    ranked = search.rank_hits(candidates.where(F.col("score").isNotNull()), k)
+    found = _best_in_cells(requests, posts, indexed, cells, [probes], matrices)
+    ranked = search.rank_hits(found, search.max_top_k(requests))
     return search.with_post_fields(ranked.select("query_id", "rank", "id", "score"), posts).select(*search.HIT_OUTPUT)
 
 
-def _scored_in_cells(reqs: DataFrame, posts: DataFrame, vec: DataFrame, probe: DataFrame) -> DataFrame:
-    from postlens.functions.vectors import cosine_with_norms, norm
-    from postlens.operators.filters import request_filter_condition
+def _best_in_cells(
+    requests: DataFrame, posts: DataFrame, indexed: DataFrame, cells: DataFrame, levels: list[int], matrices: dict | None
+) -> DataFrame:
+    """``(query_id, probes, id, score, top_k)`` of at least the best posts of every request at each probe count.
 
-    v = vec.select("post_id", "embedding_model", "embedding", "cell_id", norm(F.col("embedding")).alias("v_norm"))
-    p = posts.select(*search.FILTER_POST_COLUMNS)
-    pv = p.join(v, p["id"] == v["post_id"], "inner").drop("post_id")
-    r = reqs.join(probe.select("query_id", F.col("cell_id").alias("probe_cell")), "query_id")
-    cond = (
-        (F.col("p.embedding_model") == F.col("r.q_model"))
-        & (F.col("p.cell_id") == F.col("r.probe_cell"))
-        & request_filter_condition("r", "p", with_ids=False)
+    A request is searched once per count, each time among the vectors of that many nearest cells.
+    """
+    live = search.live_requests(requests)
+    near = probed_cells(live, cells, max(levels), matrices).groupBy("query_id").agg(F.collect_set(F.struct("cell_rank", "cell_id")).alias("near"))
+    asked = search.prepared_requests(live).join(near, "query_id").withColumn("probes", F.explode(F.array(*[F.lit(int(x)) for x in levels])))
+    reached = F.transform(F.filter("near", lambda c: c["cell_rank"] <= F.col("probes")), lambda c: c["cell_id"])
+    asked = asked.withColumn("cells", reached).withColumn("query_id", F.concat_ws(" ", "probes", "query_id")).drop("near", "probes")
+    pairs = search.posts_with_vectors(posts, indexed)
+    found = _union([best_candidates(pairs, collected_requests(chunk)) for chunk in request_chunks(asked, search.SEARCH_KEY)])
+    name = F.split("query_id", " ", 2)
+    return (
+        found.where(F.col("score").isNotNull())
+        .groupBy(name[1].alias("query_id"), name[0].cast("int").alias("probes"), "id")
+        .agg(F.max("score").alias("score"), F.max("top_k").alias("top_k"))
     )
-    parts = []
-    for chunk in request_chunks(r, ["query_id", "probe_cell"]):
-        pairs = pv.alias("p").join(F.broadcast(chunk.alias("r")), cond, "inner")
-        score = cosine_with_norms(F.col("p.embedding"), F.col("p.v_norm"), F.col("r.query_embedding"), F.col("r.q_norm"))
-        parts.append(pairs.select(F.col("r.query_id"), F.col("r.top_k"), F.col("p.id"), score.alias("score")))
-    return _union(parts).groupBy("query_id", "id").agg(F.max("score").alias("score"), F.max("top_k").alias("top_k"))
 
 
 def probed_levels(
@@ -208,38 +197,10 @@ def probed_levels(
 ) -> DataFrame:
     """Top ``top_k`` non-NULL hits per request for several probe counts in one pass.
 
-    Each scored vector is tagged with the rank of its cell for the request and
-    counted at every probe level that reaches that rank.
-    Returns ``query_id, probes, rank, id, score``.
+    Returns ``query_id, probes, id, score, rank``.
     """
-    from postlens.functions.vectors import cosine_with_norms, norm
-    from postlens.operators.filters import request_filter_condition
-
-    live = search.live_requests(requests)
-    probe = probed_cells(live, cells, max(levels), matrices)
-    reqs = search.prepared_requests(live)
-    v = indexed.where(F.col("cell_id").isNotNull()).select(
-        "post_id", "embedding_model", "embedding", "cell_id", norm(F.col("embedding")).alias("v_norm")
-    )
-    p = posts.select(*search.FILTER_POST_COLUMNS)
-    pv = p.join(v, p["id"] == v["post_id"], "inner").drop("post_id")
-    r = reqs.join(probe.select("query_id", F.col("cell_id").alias("probe_cell"), "cell_rank"), "query_id")
-    cond = (
-        (F.col("p.embedding_model") == F.col("r.q_model"))
-        & (F.col("p.cell_id") == F.col("r.probe_cell"))
-        & request_filter_condition("r", "p", with_ids=False)
-    )
-    level_arr = F.array(*[F.lit(int(x)) for x in levels])
-    parts = []
-    for chunk in request_chunks(r, ["query_id", "probe_cell"]):
-        pairs = pv.alias("p").join(F.broadcast(chunk.alias("r")), cond, "inner")
-        score = cosine_with_norms(F.col("p.embedding"), F.col("p.v_norm"), F.col("r.query_embedding"), F.col("r.q_norm"))
-        parts.append(pairs.select(
-            F.col("r.query_id"), F.col("p.id"), score.alias("score"),
-            F.explode(F.filter(level_arr, lambda lv: lv >= F.col("r.cell_rank"))).alias("probes"),
-        ))
-    tagged = _union(parts).where(F.col("score").isNotNull())
-    best = tagged.groupBy("query_id", "probes", "id").agg(F.max("score").alias("score"))
+    requests = requests.withColumn("top_k", F.lit(int(top_k)))
+    best = _best_in_cells(requests, posts, indexed, cells, levels, matrices).drop("top_k")
     w = Window.partitionBy("query_id", "probes").orderBy(F.col("score").desc(), F.col("id"))
     return best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(int(top_k)))
 
@@ -252,8 +213,7 @@ def recall_by_probes(requests: DataFrame, posts: DataFrame, vectors: DataFrame,
     by ``k``. Requests whose exact set is empty are not counted.
     """
     reqs = requests.withColumn("top_k", F.lit(int(k)).cast("int"))
-    exact_scored = search.rank_hits(search.scored_candidates(reqs, posts, vectors), k)
-    exact = exact_scored.where(F.col("score").isNotNull()).select("query_id", "id")
+    exact = search.ranked_hits(reqs, posts, vectors).where(F.col("score").isNotNull()).select("query_id", "id")
     sizes = exact.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"))
     matrices = centroid_matrices(cells)
     indexed = assign_cells(vectors, cells, matrices)

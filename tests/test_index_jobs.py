@@ -80,3 +80,14 @@ def test_index_lookups_filter_the_stored_index(spark, out_dir):
     plan = found._jdf.queryExecution().toString()
     assert "PushedFilters: [IsNotNull(kind)" in plan and "post_export" not in plan
     assert {r.id for r in found.collect()} == {r.id for r in upkeep.hashtags_via_tag_index(spark, scale("sf0.01")).collect()}
+
+
+def test_probed_search_scores_in_matrix_products(spark, monkeypatch):
+    from postlens.functions import vectors
+
+    def refuse(*args):
+        raise AssertionError("each request and post was scored as a row of its own")
+
+    monkeypatch.setattr(vectors, "cosine_with_norms", refuse)
+    assert upkeep.probed_cell_search(spark, scale("sf0.001")).count() > 0
+    assert indexing.ann_recall_at_10(spark, scale("sf0.001")).where("probes = 64").first()["mean_recall"] == 1.0
