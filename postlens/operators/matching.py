@@ -1,0 +1,181 @@
+"""Posts that pass the filters of many lookup requests, found block by block.
+
+A task reads its posts in blocks. Each block is sorted by date and knows which of its
+posts hold an id, mention or hashtag, so a request looks only at posts within its dates
+or with what it names. Only counts, sums and the first posts of each page leave a task:
+the matches themselves, which grow with requests times posts, are never listed.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postlens.operators.filters import with_parsed_bounds
+from postlens.operators.requests import request_chunks
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: Posts in a block, at least; the last block of a task may be smaller.
+BLOCK = 1 << 17
+REQUEST_KEY = ["batch_id", "op_index"]
+FILTERS = ["ts_from", "ts_to", "mentions_contains", "hashtags_contains", "min_retweets", "min_favorites", "ids"]
+#: What a request names, and the column of a post that holds it.
+NAMED = {"ids": "id", "mentions_contains": "mentions", "hashtags_contains": "hashtags"}
+#: Stored sort keys of a page; the fourth is engagement.
+SORT_KEYS = {"date": "at", "retweets": "retweets", "favorites": "favorites"}
+TOTALS = "batch_id string, op_index int, n long, known_retweets long, sum_retweets long, known_favorites long, sum_favorites long"
+FIRST = "batch_id string, op_index int, row_limit int, id string, _n int, _k long"
+_KEY_TYPES = [pa.string(), pa.int32()]
+_NONE = np.iinfo(np.int64).min
+_NO_ROWS = np.empty(0, np.int64)
+
+
+def _holders(values: pa.Array, owner: np.ndarray) -> dict[str, np.ndarray]:
+    """The rows that hold each value."""
+    codes = values.dictionary_encode()
+    code = pc.fill_null(codes.indices, -1).to_numpy(zero_copy_only=False)
+    order = np.argsort(code, kind="stable")
+    edges = np.searchsorted(code[order], np.arange(len(codes.dictionary) + 1))
+    rows = owner[order]
+    return {name: rows[edges[i] : edges[i + 1]] for i, name in enumerate(codes.dictionary.to_pylist())}
+
+
+class Block:
+    """Posts sorted by date, those without one last."""
+
+    def __init__(self, posts: pa.Table):
+        self.posts = posts = posts.take(pc.sort_indices(posts, [("at", "ascending")])).combine_chunks()
+        self.dated = len(posts) - posts["at"].null_count
+        self.values = {name: pc.fill_null(posts[c].cast(pa.int64()), _NONE).to_numpy() for name, c in SORT_KEYS.items()}
+        both = self.values["retweets"] + self.values["favorites"]
+        known = (self.values["retweets"] != _NONE) & (self.values["favorites"] != _NONE)
+        self.values["engagement"] = np.where(known, both, _NONE)
+        self.holders = {"ids": _holders(posts["id"].combine_chunks(), np.arange(len(posts)))}
+        for name in ("mentions_contains", "hashtags_contains"):
+            tags = posts[NAMED[name]].combine_chunks()
+            self.holders[name] = _holders(pc.list_flatten(tags), pc.list_parent_indices(tags).to_numpy())
+        self._orders: dict[tuple, tuple] = {}
+
+    def matches(self, request: dict) -> np.ndarray:
+        """The rows that pass all filters of a request."""
+        at, start, end = self.values["date"][: self.dated], 0, len(self.posts)
+        if request["ts_from"] is not None or request["ts_to"] is not None:
+            end = self.dated
+        if request["ts_from"] is not None:
+            start = np.searchsorted(at, request["ts_from"])
+        if request["ts_to"] is not None:
+            end = np.searchsorted(at, request["ts_to"])
+        rows = None
+        for name, holders in self.holders.items():
+            if request[name]:
+                found = np.unique(np.concatenate([_NO_ROWS, *(holders.get(value, _NO_ROWS) for value in set(request[name]))]))
+                rows = found if rows is None else np.intersect1d(rows, found, assume_unique=True)
+        rows = np.arange(start, end) if rows is None else rows[(rows >= start) & (rows < end)]
+        for column in ("retweets", "favorites"):
+            bound = request[f"min_{column}"]
+            if bound is not None:
+                values = self.values[column][rows]
+                rows = rows[(values >= bound) & (values != _NONE)]
+        return rows
+
+    def order(self, by: str | None, descending: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The rows in a page's order, the place of each row in it, and both sort columns before the id."""
+        if (by, descending) not in self._orders:
+            key = self.values.get(by, np.full(len(self.posts), _NONE))
+            unknown = key == _NONE
+            last = (unknown != descending).astype(np.int32)
+            signed = np.where(unknown, 0, -key if descending else key)
+            ident = pc.rank(self.posts["id"].combine_chunks()).to_numpy()
+            rows = np.lexsort((ident, signed, last))
+            place = np.empty(len(rows), np.int64)
+            place[rows] = np.arange(len(rows))
+            self._orders[by, descending] = rows, place, last, signed
+        return self._orders[by, descending]
+
+
+def _totals(block: Block, requests: list[dict]) -> Iterator[pa.RecordBatch]:
+    """Number of matches per request and, where ``with_sums`` is set, known counts and their sums."""
+    found = []
+    for i, request in enumerate(requests):
+        rows, sums = block.matches(request), [0] * 4
+        if request["with_sums"]:
+            known = [values[values != _NONE] for values in (block.values[c][rows] for c in ("retweets", "favorites"))]
+            sums = [total for values in known for total in (len(values), int(values.sum()))]
+        if len(rows):
+            found.append((i, len(rows), *sums))
+    if found:
+        number, *totals = zip(*found, strict=True)
+        yield _named(requests, np.array(number), [pa.array(t, pa.int64()) for t in totals], TOTALS)
+
+
+def _first_posts(block: Block, requests: list[dict]) -> Iterator[pa.RecordBatch]:
+    """The first ``row_limit`` posts of each request's page within the block."""
+    for start in range(0, len(requests), 1024):
+        some, number, chosen, last, signed = requests[start : start + 1024], [], [], [], []
+        for i, request in enumerate(some):
+            order, place, unknown_last, key = block.order(request["order_by"], request["descending"])
+            places, limit = place[block.matches(request)], request["row_limit"]
+            rows = order[np.partition(places, limit)[:limit] if len(places) > limit else places]
+            number.append(np.full(len(rows), i))
+            chosen.append(rows)
+            last.append(unknown_last[rows])
+            signed.append(key[rows])
+        number, chosen = np.concatenate(number), np.concatenate(chosen)
+        limits = pa.array([r["row_limit"] for r in some], pa.int32()).take(pa.array(number))
+        ids = block.posts["id"].combine_chunks().take(pa.array(chosen))
+        yield _named(some, number, [limits, ids, pa.array(np.concatenate(last)), pa.array(np.concatenate(signed))], FIRST)
+
+
+def _named(requests: list[dict], number: np.ndarray, columns: list[pa.Array], ddl: str) -> pa.RecordBatch:
+    """``columns`` behind the key of the request that each row belongs to."""
+    keys = [pa.array([r[c] for r in requests], kind).take(pa.array(number)) for c, kind in zip(REQUEST_KEY, _KEY_TYPES, strict=True)]
+    return pa.RecordBatch.from_arrays([*keys, *columns], [field.split()[0] for field in ddl.split(", ")])
+
+
+def _per_block(requests: DataFrame, posts: DataFrame, found_in: Callable, extra: list[str], ddl: str) -> DataFrame:
+    """What ``found_in`` gives for every block of posts and all requests, which travel in chunks of checked size."""
+    at = [F.unix_micros(c).alias(c) for c in ("ts_from", "ts_to")]
+    asked = with_parsed_bounds(requests).select(*REQUEST_KEY, *at, *FILTERS[2:], *extra)
+    narrow = posts.select("id", F.unix_micros("date").alias("at"), "mentions", "hashtags", "retweets", "favorites")
+
+    def passed_over(chunk: DataFrame) -> DataFrame:
+        shared = posts.sparkSession.sparkContext.broadcast([r.asDict() for r in chunk.collect()])
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[pa.RecordBatch] = []
+            for batch in batches:
+                held.append(batch)
+                if sum(map(len, held)) >= BLOCK:
+                    yield from found_in(Block(pa.Table.from_batches(held)), shared.value)
+                    held = []
+            if sum(map(len, held)) and shared.value:
+                yield from found_in(Block(pa.Table.from_batches(held)), shared.value)
+
+        return narrow.mapInArrow(search, ddl)
+
+    return reduce(DataFrame.union, [passed_over(chunk) for chunk in request_chunks(asked, REQUEST_KEY)])
+
+
+def match_totals(requests: DataFrame, posts: DataFrame, with_sums=None) -> DataFrame:
+    """Per request with matches: their number ``n``, and known counts and sums where the column ``with_sums`` holds."""
+    flagged = requests.withColumn("with_sums", F.lit(False) if with_sums is None else with_sums)
+    parts = _per_block(flagged, posts, _totals, ["with_sums"], TOTALS)
+    sums = [field.split()[0] for field in TOTALS.split(", ")[2:]]
+    return parts.groupBy(*REQUEST_KEY).agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def first_posts(requests: DataFrame, posts: DataFrame) -> DataFrame:
+    """At least the first ``row_limit`` posts of each request's page, with the sort columns ``_n``, ``_k`` and ``id``.
+
+    Besides the filters, ``requests`` has ``order_by``, ``descending`` and a positive ``row_limit``.
+    """
+    return _per_block(requests, posts, _first_posts, ["order_by", "descending", "row_limit"], FIRST)
