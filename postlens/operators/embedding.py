@@ -102,17 +102,21 @@ class OnnxEmbedder:
         return (pooled / norms).astype(np.float32)
 
 
+def embedded(texts: list[str], embedder, batch_size: int = ENCODE_BATCH) -> pd.Series:
+    """The vector of each text, as arrays: lists of Python numbers take eight times the memory."""
+    vectors: list = []
+    for start in range(0, len(texts), batch_size):
+        vectors.extend(embedder.embed(texts[start : start + batch_size]))
+    return pd.Series(vectors, dtype=object)
+
+
 def embed_column(text: Column, embedder, batch_size: int = ENCODE_BATCH) -> Column:
     """``array<float>`` vectors of ``text`` computed by ``embedder`` in encode batches."""
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def kernel(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            vectors: list = []
-            values = texts.tolist()
-            for start in range(0, len(values), batch_size):
-                vectors.extend(embedder.embed(values[start : start + batch_size]))
-            yield pd.Series([v.tolist() for v in vectors], dtype=object)
+            yield embedded(texts.tolist(), embedder, batch_size)
 
     return kernel(text)
 

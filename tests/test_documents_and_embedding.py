@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from postlens.operators import embedding
 from postlens.operators.embedding import HashingEmbedder, embed_column
 from postlens.operators.posts import posts_from_records
 from postlens.plans import answering, exporting, inputs, lookups, searching, storing, upkeep
@@ -143,3 +144,8 @@ def test_embedding_commits_follow_the_pending_rows(spark, out_dir):
     assert len(first) == len(rest) == 1
     ids = [r[0] for r in store.vectors().select("post_id").collect()]
     assert len(ids) == len(set(ids)) == total
+
+
+def test_vectors_stay_compact_until_they_are_written():
+    vectors = embedding.embedded(["one two", "", "three"], embedding.HashingEmbedder("m", 16), 2)
+    assert len(vectors) == 3 and all(v.nbytes == 4 * 16 for v in vectors)
