@@ -32,8 +32,12 @@ def load_post_exports(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def resume_post_load(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int = 3) -> DataFrame:
-    """Load exports with stops after every batch and one stop half way through a batch, restarting
-    each time; the table read at the end equals one uninterrupted load."""
+    """Load exports with a stop after each batch and one stop half way through a batch, restarting
+    each time; the table read at the end equals one uninterrupted load.
+
+    The first batch has ``files_per_batch`` files and each later one twice as many as the one before.
+    A restart looks through all records and stored ids, so this keeps the work in step with the input.
+    """
     store = PostStore(spark, out or new_run_dir(spark, "resume_post_load"))
     store.create_missing()
     records = inputs.export_records(spark, root)
@@ -41,6 +45,7 @@ def resume_post_load(spark: SparkSession, root: str, out: str | None = None, fil
     store.load_exports(records, files_per_batch=files_per_batch, max_batches=1, stop_before_commit=True)
     while not store.pending_files(records).isEmpty():
         store.load_exports(records, files_per_batch=files_per_batch, max_batches=1)
+        files_per_batch *= 2
     return store.posts()
 
 

@@ -177,6 +177,19 @@ def test_restart_after_half_written_batch(spark, out_dir):
     assert statuses["f2.csv"] == "rejected"
 
 
+def test_restarts_grow_slower_than_files(spark, out_dir):
+    from postlens.plans.storing import resume_post_load
+
+    # Made-up records, one in each of 20 files; two files bring each id.
+    rec = [(f"f{f:02d}.csv", 1, str(f // 2), "u", f"t{f}", "2019-01-01 00:00:00", "1", "2", "", "", "") for f in range(20)]
+    df = spark.createDataFrame(rec, EXPORT_RECORDS)
+    df.write.parquet(f"{out_dir}/tables/post_export.parquet")
+    loaded = resume_post_load(spark, f"{out_dir}/tables", out=f"{out_dir}/store", files_per_batch=3)
+    assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, posts_from_records(df).collect()))
+    commits = PostStore(spark, f"{out_dir}/store").posts_table.commits()
+    assert [r["count"] for r in commits.groupBy("batch").count().orderBy("batch").collect()] == [3, 6, 11]
+
+
 def test_file_in_two_parts_loads_whole(spark, records, out_dir):
     store = PostStore(spark, out_dir)
     store.create_missing()
