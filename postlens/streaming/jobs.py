@@ -214,8 +214,12 @@ def stream_embeddings(spark: SparkSession, posts_table: LedgerTable, store: Post
 
 def stream_embed_new_posts(spark: SparkSession, root: str, out: str | None = None, embedder=None,
                            files_per_load: int = 4) -> DataFrame:
-    """Fill a posts table from the exports a few files at a time, embedding after each load
-    from where the stream stopped; return the vector rows added."""
+    """Fill a posts table from the exports in several loads, embedding after each load
+    from where the stream stopped; return the vector rows added.
+
+    The first load takes ``files_per_load`` files and each later one twice as many as the one before,
+    since every load looks through all records and every restart through all vectors.
+    """
     prepare_session(spark)
     embedder = embedder or active_embedder()
     out = out or new_run_dir(spark, "stream_embed_new_posts")
@@ -228,4 +232,5 @@ def stream_embed_new_posts(spark: SparkSession, root: str, out: str | None = Non
     while not posts_store.pending_files(records).isEmpty():
         posts_store.load_exports(records, files_per_batch=files_per_load, max_batches=1)
         result = stream_embeddings(spark, posts_store.posts_table, vec_store, embedder, out)
+        files_per_load *= 2
     return result

@@ -12,7 +12,7 @@ from postlens.operators import answers, lookup
 from postlens.operators.posts import posts_from_records
 from postlens.plans import inputs
 from postlens.plans.store import PostStore
-from postlens.schema import EXPORT_RECORDS
+from postlens.schema import EXPORT_RECORDS, POST_VECTORS
 from postlens.streaming import jobs
 from tests.conftest import scale
 
@@ -92,3 +92,14 @@ def test_embed_stream_embeds_each_post_once(spark, out_dir):
     assert sorted(got.post_id) == sorted(pending.id)
     assert got.post_id.is_unique
     assert (got.embedding.map(len) == 384).all()
+
+
+def test_embed_stream_restarts_grow_slower_than_files(spark, out_dir):
+    # Made-up records, one in each of 7 files, and no vectors yet.
+    rec = [(f"f{f}.csv", 1, str(f), "u", f"t{f}", "2019-01-01 00:00:00", "1", "2", "", "", "") for f in range(7)]
+    spark.createDataFrame(rec, EXPORT_RECORDS).write.parquet(f"{out_dir}/tables/post_export.parquet")
+    spark.createDataFrame([], POST_VECTORS).write.parquet(f"{out_dir}/tables/post_vectors.parquet")
+    got = jobs.stream_embed_new_posts(spark, f"{out_dir}/tables", out=f"{out_dir}/out", files_per_load=1)
+    assert sorted(r["post_id"] for r in got.collect()) == [str(f) for f in range(7)]
+    commits = PostStore(spark, f"{out_dir}/out/posts_store").posts_table.commits()
+    assert [r["count"] for r in commits.groupBy("batch").count().orderBy("batch").collect()] == [1, 2, 4]
