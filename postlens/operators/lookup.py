@@ -15,11 +15,10 @@ size. Rules:
   ascending; descending puts NULL keys first and ascending last; ties and
   unknown keys order by id.
 
-Batch form: all requests of all batches are matched to posts in one join
-(:func:`postlens.operators.requests.match_requests`); counts and aggregates
-come from one partial aggregation of the matches and pages from one windowed
-top-k, so a request matching every post never funnels its matches through
-one task.
+Batch form: all requests of all batches are answered from groups of posts that no
+request tells apart (:mod:`postlens.operators.post_groups`). Counts and sums of groups
+are added up, and pages come from one windowed top-k over the first posts of groups,
+so the matches of a request are never listed.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.formatting import engagement_shown, engagement_sort_key, iso_date
 from postlens.operators.filters import PostFilter, request_filter_condition, with_parsed_bounds
-from postlens.operators.requests import match_requests
+from postlens.operators.post_groups import first_posts, match_totals
 
 REQUEST_KEY = ["batch_id", "op_index"]
 DEFAULT_LIMIT = 50
@@ -166,14 +165,13 @@ def prepare_lookup_requests(requests: DataFrame) -> DataFrame:
 FILTER_POST_COLUMNS = ["id", "date", "mentions", "hashtags", "retweets", "favorites"]
 
 
-def filter_matches(requests: DataFrame, posts: DataFrame, key_cols=REQUEST_KEY, with_ids=True) -> DataFrame:
+def filter_matches(requests: DataFrame, posts: DataFrame) -> DataFrame:
     """Per request: ``matches``, the number of posts its combined filter keeps."""
-    pairs = match_requests(requests, posts.select(*FILTER_POST_COLUMNS), key_cols, with_ids)
-    counts = pairs.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("matches"))
+    totals = match_totals(requests, posts.select(*FILTER_POST_COLUMNS), REQUEST_KEY)
     return (
-        requests.select(*key_cols)
-        .join(counts, key_cols, "left")
-        .select(*key_cols, F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches"))
+        requests.select(*REQUEST_KEY)
+        .join(totals, REQUEST_KEY, "left")
+        .select(*REQUEST_KEY, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("matches"))
     )
 
 
@@ -195,17 +193,22 @@ def batch_pages(requests: DataFrame, posts: DataFrame) -> DataFrame:
     )
     places = fetch_rows(fetches, narrow).select(*place)
 
-    # Ranked pages: one windowed top-k over all (request, post) matches. The
-    # literal bound lets Spark cut each partition to that many rows per request
-    # before the shuffle.
+    # Ranked pages: one windowed top-k over the first posts of all groups that a
+    # request covers. The literal bound lets Spark cut each partition to that many
+    # rows per request before the shuffle.
     selects = prepared.where((F.col("kind") == "select") & (F.col("row_limit") > 0))
     max_limit = selects.agg(F.max("row_limit")).first()[0]
     if max_limit:
-        pairs = match_requests(selects, narrow, REQUEST_KEY, True, ["order_by", "order_direction", "row_limit"])
-        null_rank, signed, _ = ordering_columns(F.col("order_by"), F.col("order_direction"))
+        known = F.when(F.col("order_by").isin(*SORT_KEYS), F.col("order_by")).otherwise("")
+        order = F.struct(known.alias("by"), F.when(is_descending(F.col("order_direction")), "desc").otherwise("asc").alias("direction"))
+
+        def sort_columns(asked):
+            null_rank, signed, _ = ordering_columns(asked["by"], asked["direction"])
+            return null_rank.alias("_n"), signed.alias("_k")
+
         w = Window.partitionBy(*REQUEST_KEY).orderBy("_n", "_k", "id")
         ranked = (
-            pairs.select(*REQUEST_KEY, "row_limit", "id", null_rank.alias("_n"), signed.alias("_k"))
+            first_posts(selects, narrow, REQUEST_KEY, order, sort_columns, int(max_limit))
             .withColumn("position", F.row_number().over(w))
             .where(F.col("position") <= F.lit(int(max_limit)))
             .where(F.col("position") <= F.col("row_limit"))
@@ -230,8 +233,9 @@ def batch_results(requests: DataFrame, posts: DataFrame) -> DataFrame:
     averages and sums of the counts."""
     prepared = prepare_lookup_requests(requests)
     stats_requests = prepared.where(F.col("kind") != "fetch_by_ids")
-    pairs = match_requests(stats_requests, posts.select(*FILTER_POST_COLUMNS), REQUEST_KEY, True)
-    stats = pairs.groupBy(*REQUEST_KEY).agg(*engagement_aggregates())
+    totals = match_totals(stats_requests, posts.select(*FILTER_POST_COLUMNS), REQUEST_KEY)
+    means = [(F.col(f"sum_{c}") / F.nullif(F.col(f"known_{c}"), F.lit(0))).alias(f"avg_{c}") for c in ("retweets", "favorites")]
+    stats = totals.select(*REQUEST_KEY, F.col("n").alias("row_count"), *means, "sum_retweets", "sum_favorites")
 
     fetches = prepared.where((F.col("kind") == "fetch_by_ids") & (F.coalesce(F.size("ids"), F.lit(0)) > 0)).select(
         *REQUEST_KEY, "date_from", "date_to", "mentions_contains", "hashtags_contains",

@@ -11,7 +11,7 @@ from postlens.operators import lookup
 from postlens.operators.filters import PostFilter
 from postlens.operators.posts import bad_records, load_report, posts_from_records
 from postlens.plans.store import PostStore
-from postlens.schema import EXPORT_RECORDS
+from postlens.schema import EXPORT_RECORDS, POSTS
 
 # Made-up export records for the tests.
 RECORDS = [
@@ -274,3 +274,58 @@ def test_request_chunks_follow_their_bytes(spark):
     assert len(chunks) == 6
     assert sorted(r["query_id"] for c in chunks for r in c.collect()) == list(range(50))
     assert len(request_chunks(reqs, ["query_id"])) == 1
+
+
+def test_grouped_posts_give_the_matches_of_each_request(spark):
+    """Every date, minimum and tag filter alone and together, against the filters checked post by post."""
+    from itertools import product
+
+    from postlens.operators.requests import match_requests
+
+    # Made-up posts, every third without a date or a count.
+    day = dt.datetime(2019, 1, 1)
+    rows = [
+        (str(i), "u", "t", None if i % 3 == 2 else day + dt.timedelta(days=i), None if i % 3 == 1 else i, i % 7,
+         [None, ["a"], ["a", "b"], ["b", "c", ""]][i % 4], [None, ["x"], ["x", "y"]][i % 3], None, "{}")
+        for i in range(60)
+    ]
+    posts = spark.createDataFrame(rows, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in POSTS.fields))
+    dates = [(None, None), ("2019-01-05", None), (None, "2019-02-03"), ("2019-01-05", "2019-02-03"), ("2019-02-03", "2019-01-05"), ("?", None)]
+    tags = [([], []), (["a"], []), (["a", "b"], ["x", "y"]), (["", "none"], ["x"]), ([], ["y", "x"])]
+    filters = product(dates, tags, [None, 0, 20], [None, 3], [[], ["4", "4", "12", "none"]])
+    asked = [("b", n, "select", ids, *span, *named, r, f, "date" if n % 2 else "retweets", "asc" if n % 3 else "desc", n % 5)
+             for n, (span, named, r, f, ids) in enumerate(filters)]
+    schema = ("batch_id string, op_index int, operation string, ids array<string>, date_from string, date_to string, "
+              "mentions_contains array<string>, hashtags_contains array<string>, min_retweets bigint, min_favorites bigint, "
+              "order_by string, order_direction string, row_limit int")
+    requests = spark.createDataFrame(asked, schema).cache()
+    pairs = match_requests(requests, posts, ["batch_id", "op_index"], True, ["order_by", "order_direction", "row_limit"]).toPandas()
+    counts = pairs.groupby("op_index").size().to_dict()
+    got = {r["op_index"]: r["matches"] for r in lookup.filter_matches(requests, posts).collect()}
+    assert got == {n: counts.get(n, 0) for n in range(len(asked))}
+
+    def place(post):
+        key = post["date"].timestamp() if post["order_by"] == "date" and post["date"] == post["date"] else post["retweets"]
+        unknown = post["date"] != post["date"] if post["order_by"] == "date" else key != key
+        descending = post["order_direction"] == "desc"
+        return (unknown != descending, 0 if unknown else -key if descending else key, post["id"])
+
+    want = {}
+    for n, found in pairs.groupby("op_index"):
+        ordered = sorted(found.to_dict("records"), key=place)
+        want[n] = [p["id"] for p in ordered[: ordered[0]["row_limit"]]]
+    pages = {}
+    for row in lookup.batch_pages(requests, posts).orderBy("op_index", "position").collect():
+        pages.setdefault(row["op_index"], []).append(row["id"])
+    assert pages == {n: ids for n, ids in want.items() if ids}
+
+
+def test_lookups_do_not_list_matches(spark):
+    """Requests that keep every post meet a few groups of posts, however many posts there are."""
+    from postlens.operators.post_groups import Intervals, _asked, _prepared
+
+    asked = [(f"b{n}", 0, [], "2019-01-01" if n % 2 else None, None, [], [], n % 3 or None, None) for n in range(30)]
+    schema = ("batch_id string, op_index int, ids array<string>, date_from string, date_to string, mentions_contains array<string>, "
+              "hashtags_contains array<string>, min_retweets bigint, min_favorites bigint")
+    _, others = _prepared(spark.createDataFrame(asked, schema))
+    assert _asked(others, Intervals(others), ["batch_id"]).count() <= 60
