@@ -10,6 +10,7 @@ approximate, so callers take a longer list by them and score that exactly.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -114,8 +115,8 @@ def code_column(vector: Column, model: Column, books: dict[str, Codebook]) -> Co
 def code_scorer(books: dict[str, Codebook]) -> Scorer:
     """Approximate cosines of codes, for requests whose model has a codebook."""
 
-    def score(batch: pa.RecordBatch, requests: list[dict], passed: list[np.ndarray]) -> np.ndarray:
-        scores = np.full((len(batch), len(requests)), np.nan)
+    def score(batch: pa.RecordBatch, requests: list[dict], known: dict) -> tuple[np.ndarray, Callable]:
+        scores = np.full((len(requests), len(batch)), -np.inf)
         models, codes = batch.column("embedding_model"), batch.column("code")
         coded = codes.is_valid().to_numpy(zero_copy_only=False)
         for name, book in books.items():
@@ -124,7 +125,7 @@ def code_scorer(books: dict[str, Codebook]) -> Scorer:
             if columns and len(rows):
                 own = np.frombuffer(b"".join(codes.take(pa.array(rows)).to_pylist()), np.uint8).reshape(len(rows), -1)
                 tables = book.tables(np.array([requests[i]["query_embedding"] / requests[i]["q_norm"] for i in columns]))
-                scores[np.ix_(rows, columns)] = sum(table[:, part].T for table, part in zip(tables, own.T, strict=True))
-        return scores
+                scores[np.ix_(columns, rows)] = sum(table[:, part] for table, part in zip(tables, own.T, strict=True))
+        return scores, lambda of, row: scores[of, row]
 
     return score
