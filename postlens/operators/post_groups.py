@@ -5,7 +5,9 @@ tells apart two posts that lie in the same intervals and pass the same tag filte
 form a group with one row of sums, or of first posts for each order that pages ask for. Groups
 of neighbouring dates are merged in steps of two, so that any range of dates is made of
 few of them. Requests then meet groups, and the matches themselves, which grow with requests
-times posts, are never listed. Requests that name ids meet the posts of these ids directly.
+times posts, are never listed. For sums, posts with the same intervals and the same of the tags that
+requests name are added up first, so that tag filters meet these sums and not single posts.
+Requests that name ids meet the posts of these ids directly.
 """
 
 from __future__ import annotations
@@ -17,8 +19,11 @@ from postlens.operators.filters import request_filter_condition, with_parsed_bou
 
 TAGS = {"mentions": "mentions_contains", "hashtags": "hashtags_contains"}
 NO_TAGS = '{"mentions":[],"hashtags":[]}'
+OWN = ["date_from", "retweets_from", "favorites_from"]
 GROUP = ["tags", "level", "node", "retweets_from", "favorites_from"]
 SUMS = ["n", "known_retweets", "known_favorites", "sum_retweets", "sum_favorites"]
+#: Tags are told from those that requests name by so many places; one that shares a place with a named tag is kept too.
+TAG_PLACES = 1 << 16
 
 
 def _place(value: Column, bounds: list[int]) -> Column:
@@ -91,8 +96,25 @@ def _tag_keys(name: str, anyway: bool) -> Column:
     return F.concat(star, F.coalesce(keys, F.array().cast("array<string>"))) if anyway else F.when(F.size(name) > 0, keys).otherwise(star)
 
 
+def _named_tags(filters: DataFrame) -> dict[str, Column]:
+    """The tags of a post that some filter names, sorted, and rarely another one."""
+
+    def place(tag: Column) -> Column:
+        return F.pmod(F.xxhash64(tag), F.lit(TAG_PLACES)).cast("int")
+
+    def kept(name: str, named: list[int]) -> Column:
+        marks = bytearray(TAG_PLACES)
+        for at in named:
+            marks[at] = 1
+        own = F.filter(name, lambda tag: F.substring(F.lit(bytes(marks)), place(tag) + 1, F.lit(1)) == F.lit(b"\1"))
+        return F.array_sort(F.array_distinct(F.coalesce(own, F.array().cast("array<string>"))))
+
+    places = [F.array_distinct(F.flatten(F.collect_set(F.transform(c, place)))) for c in TAGS.values()]
+    return {name: kept(name, named) for name, named in zip(TAGS, filters.agg(*places).first(), strict=True)}
+
+
 def _by_tags(filters: DataFrame, posts: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of every post with each of the different tag ``filters`` it passes, and what these carry.
+    """``columns`` of every post, or group of posts with the same tags, with each of the different tag ``filters`` it passes, and what these carry.
 
     A filter and a post meet under a mention and a hashtag that both have; of several, the smallest count.
     """
@@ -149,10 +171,10 @@ def match_totals(requests: DataFrame, posts: DataFrame, key_cols: list[str]) ->
     counts += [F.coalesce(F.sum(F.col(c).cast("long")), F.lit(0)).alias(f"sum_{c}") for c in ("retweets", "favorites")]
     added = [F.sum(c).alias(c) for c in SUMS]
 
-    own = ["date_from", "retweets_from", "favorites_from"]
     filters = others.select("tags", *TAGS.values()).dropDuplicates(["tags"])
-    passed = _by_tags(filters, posts, ["date", "retweets", "favorites"]).withColumns(intervals.of_posts())
-    leaves = passed.groupBy("tags", *own).agg(*counts)
+    placed = posts.select("retweets", "favorites", *[c.alias(name) for name, c in (_named_tags(filters) | intervals.of_posts()).items()])
+    alike = placed.groupBy(*TAGS, *OWN).agg(*counts)
+    leaves = _by_tags(filters, alike, [*OWN, *SUMS]).groupBy("tags", *OWN).agg(*added)
     groups = intervals.merged_dates(leaves).groupBy(*GROUP).agg(*added)
     found = _meet(_asked(others, intervals, key_cols), groups).select(*key_cols, *SUMS)
     named = _with_named_ids(by_ids, posts, key_cols).groupBy(*key_cols).agg(*counts)
@@ -174,11 +196,10 @@ def first_posts(requests: DataFrame, posts: DataFrame, key_cols: list[str], orde
         place = F.row_number().over(Window.partitionBy(*group, "order").orderBy("_n", "_k", "id"))
         return rows.withColumn("place", place).where(F.col("place") <= F.lit(most))
 
-    own = ["date_from", "retweets_from", "favorites_from"]
     filters = others.groupBy("tags").agg(*[F.first(c).alias(c) for c in TAGS.values()], F.collect_set("order").alias("orders"))
-    passed = _by_tags(filters, posts, ["id", "date", "retweets", "favorites"]).withColumns(intervals.of_posts())
+    passed = _by_tags(filters, posts.withColumns(intervals.of_posts()), ["id", "date", "retweets", "favorites", *OWN])
     passed = passed.withColumn("order", F.explode("orders"))
-    leaves = leading(passed.select("tags", "order", *own, "id", *ranked), ["tags", *own]).drop("place")
+    leaves = leading(passed.select("tags", "order", *OWN, "id", *ranked), ["tags", *OWN]).drop("place")
     groups = leading(intervals.merged_dates(leaves), GROUP).withColumnRenamed("order", "_order")
     found = _meet(_asked(others, intervals, [*keep, "order"]), groups)
     found = found.where((F.col("order") == F.col("_order")) & (F.col("place") <= F.col("row_limit")))

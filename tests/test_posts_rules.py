@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from postlens.operators import lookup
+from postlens.operators import lookup, post_groups
 from postlens.operators.filters import PostFilter
 from postlens.operators.posts import bad_records, load_report, posts_from_records
 from postlens.plans.store import PostStore
@@ -329,3 +329,18 @@ def test_lookups_do_not_list_matches(spark):
               "hashtags_contains array<string>, min_retweets bigint, min_favorites bigint")
     _, others = _prepared(spark.createDataFrame(asked, schema))
     assert _asked(others, Intervals(others), ["batch_id"]).count() <= 60
+
+
+def test_tag_filters_meet_sums_of_posts(spark, monkeypatch):
+    # Made-up posts: all carry one common tag, and each a tag of its own that no request names.
+    posts = spark.range(2_000).selectExpr(
+        "string(id) AS id", "timestamp'2019-01-01' AS date", "array('all', concat('own', id)) AS mentions",
+        "CAST(NULL AS array<string>) AS hashtags", "int(id) AS retweets", "1 AS favorites",
+    )
+    schema = "batch_id string, op_index int, ids array<string>, date_from string, date_to string, mentions_contains array<string>, hashtags_contains array<string>, min_retweets long, min_favorites long"
+    requests = spark.createDataFrame([("b", i, [], None, None, ["all", f"other{i}"], [], 1_000 if i else None, None) for i in range(3)], schema)
+    met, by_tags = [], post_groups._by_tags
+    monkeypatch.setattr(post_groups, "_by_tags", lambda filters, rows, columns: met.append(rows.count()) or by_tags(filters, rows, columns))
+    totals = post_groups.match_totals(requests, posts, ["batch_id", "op_index"]).collect()
+    assert {r.op_index: r.n for r in totals} == {0: 2_000, 1: 1_000, 2: 1_000}
+    assert max(met) < 200
