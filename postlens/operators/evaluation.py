@@ -5,8 +5,9 @@ the repost's vector should find first. The rank of the nearest original is one p
 number of posts nearer than it.
 
 Reposts and posts meet in blocks: each repost is copied to all blocks of posts and each
-post to all blocks of reposts, and a task compares one block of each with a matrix
-product. Block sizes are fixed, so no task grows with the archive. Reposts with the same
+post to all blocks of reposts, and a task compares one block of each in matrix products
+of a few rows. Blocks are large, so that few copies are sent, and their sizes are fixed, so
+no task grows with the archive. Reposts with the same
 vector and the same nearest original are compared once.
 """
 
@@ -30,7 +31,9 @@ REPOST = r"(?sU)^RT @[^\s\x1c-\x1f]+: (.+)\z"
 QUOTED = 200
 #: A post is nearer than the original if its cosine is higher by more than this.
 MARGIN = 1e-6
-REPOSTS_IN_BLOCK, POSTS_IN_BLOCK = 2_048, 16_384
+REPOSTS_IN_BLOCK, POSTS_IN_BLOCK = 32_768, 32_768
+#: Vectors of either side in one matrix product.
+ROWS_AT_ONCE = 2_048
 
 
 def quoted_text(content: Column) -> Column:
@@ -78,17 +81,16 @@ def _units(vectors: pd.Series) -> np.ndarray:
 def _count_nearer(tests: pd.DataFrame, posts: pd.DataFrame) -> pd.DataFrame:
     """Per repost of a block the number of posts of the other block that are nearer than its original."""
     nearer = np.zeros(len(tests), np.int64)
-    if len(tests) and len(posts):
-        nearer = (_units(posts["embedding"]) @ _units(tests["embedding"]).T > tests["nearest"].to_numpy() + MARGIN).sum(axis=0)
+    for first in range(0, len(tests), ROWS_AT_ONCE):
+        some = slice(first, first + ROWS_AT_ONCE)
+        asked, nearest = _units(tests["embedding"][some]).T, tests["nearest"][some].to_numpy() + MARGIN
+        for at in range(0, len(posts), ROWS_AT_ONCE):
+            nearer[some] += np.count_nonzero(_units(posts["embedding"][at : at + ROWS_AT_ONCE]) @ asked > nearest, axis=0)
     return pd.DataFrame({"test": tests["test"], "nearer": nearer})
 
 
-def original_ranks(tests: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``embedding_model, rank, reposts`` of all ``tests``; both tables are read several times, so give written ones.
-
-    ``tests`` has a unique number ``test`` per row. Originals are never nearer than the nearest of them, and
-    the repost itself is taken off.
-    """
+def in_blocks(tests: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``test_block`` and ``post_block``, each row once per block of the other table."""
     test_blocks = max(1, -(-tests.count() // REPOSTS_IN_BLOCK))
     post_blocks = max(1, -(-vectors.count() // POSTS_IN_BLOCK))
 
@@ -98,9 +100,19 @@ def original_ranks(tests: DataFrame, vectors: DataFrame) -> DataFrame:
     def every(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
 
-    block = ["embedding_model", "test_block", "post_block"]
     left = tests.select("embedding_model", share("test", test_blocks).alias("test_block"), every(post_blocks).alias("post_block"), "test", "embedding", "nearest")
     right = vectors.select("embedding_model", every(test_blocks).alias("test_block"), share("id", post_blocks).alias("post_block"), "embedding")
+    return left, right
+
+
+def original_ranks(tests: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``embedding_model, rank, reposts`` of all ``tests``; both tables are read several times, so give written ones.
+
+    ``tests`` has a unique number ``test`` per row. Originals are never nearer than the nearest of them, and
+    the repost itself is taken off.
+    """
+    block = ["embedding_model", "test_block", "post_block"]
+    left, right = in_blocks(tests, vectors)
     counted = left.groupBy(*block).cogroup(right.groupBy(*block)).applyInPandas(_count_nearer, "test long, nearer long")
     itself = F.when(1.0 > F.col("nearest") + MARGIN, 1).otherwise(0)
     totals = counted.groupBy("test").agg(F.sum("nearer").alias("nearer"))

@@ -47,3 +47,11 @@ def test_ranks_in_many_blocks(spark, monkeypatch, out_dir):
     # Nearer than "sea" to its two reposts are "sand" and the other repost.
     assert scores["m"] == (3, pytest.approx(1 / 3), 1.0, pytest.approx((1 + 1 / 3 + 1 / 3) / 3))
     assert scores["unused"] == (0, None, None, None)
+
+
+def test_a_post_is_sent_once_for_many_reposts(spark):
+    # Made-up vectors of 5,000 reposts and 40,000 posts.
+    tests = spark.range(5_000).selectExpr("'m' AS embedding_model", "id AS test", "array(1.0F) AS embedding", "0.5D AS nearest")
+    vectors = spark.range(40_000).selectExpr("'m' AS embedding_model", "string(id) AS id", "array(1.0F) AS embedding")
+    sent, compared = evaluation.in_blocks(tests, vectors)
+    assert compared.count() == 40_000 and sent.count() == 2 * 5_000
