@@ -33,10 +33,13 @@ def load_csv_delivery(spark: SparkSession, root: str, out: str | None = None) ->
     with a bad record add nothing and are recorded as rejected. Loading the same
     files again adds nothing.
     """
-    store = PostStore(spark, out or new_run_dir(spark, "load_csv_delivery"))
+    out = out or new_run_dir(spark, "load_csv_delivery")
+    store = PostStore(spark, out)
     store.create_missing()
     store.load_exports(inputs.export_records(spark, root))
-    records = delivered_records(spark, root)
+    # A load looks through its records several times; the files are taken apart only once.
+    write_table(delivered_records(spark, root), f"{out}/delivered")
+    records = spark.read.parquet(f"{out}/delivered")
     for _ in range(2):
         store.load_exports(records, required=("id", "link", "content"))
     return store.posts()

@@ -137,3 +137,21 @@ def test_text_search_finds_posts_with_words_of_the_query(spark, root):
     assert hits and sum(shared) / len(shared) > 0.9
     for h in hits:
         assert h.content != queries[h.query_id] or h.similarity in (1.0, None)
+
+
+@pytest.fixture()
+def small_archive(spark, tmp_path):
+    """Made-up exports and one delivered file, with a removal."""
+    post = ("a.csv", 1, "1", "u1", "trade deal", "2019-01-01 00:00:00", "10", "5", "@ann", "#Trade", "")
+    spark.createDataFrame([post, (*post[:1], 2, "2", *post[3:])], EXPORT_RECORDS).write.parquet(f"{tmp_path}/post_export.parquet")
+    body = "id,link,content,date\n3,u3,new post,2020-01-01 00:00:00\n"
+    spark.createDataFrame([("b.csv", body)], "file_path string, body string").write.parquet(f"{tmp_path}/export_files.parquet")
+    spark.createDataFrame([("2",)], "post_id string").write.parquet(f"{tmp_path}/post_removals.parquet")
+    return str(tmp_path)
+
+
+def test_delivered_files_are_taken_apart_once(spark, small_archive, monkeypatch):
+    read, load = [], deliveries.PostStore.load_exports
+    monkeypatch.setattr(deliveries.PostStore, "load_exports", lambda self, records, **how: (read.extend(records.inputFiles()), load(self, records, **how))[1])
+    assert sorted(r.id for r in deliveries.load_csv_delivery(spark, small_archive).collect()) == ["1", "2", "3"]
+    assert read and not any("export_files" in path for path in read)
