@@ -43,21 +43,13 @@ def parse_hashtags(field: Column) -> Column:
     return parse_tags(field, "#")
 
 
-def _date_part(field: Column, index: int) -> Column:
-    return F.regexp_extract(field, DATE_SHAPE, index).cast("int")
-
-
 def parse_post_date(field: Column) -> Column:
     """The export date as a UTC timestamp, NULL if it is not a valid date-time.
 
     Unpadded fields (``2018-6-5 1:02:03``) are accepted.
     """
-    parts = [_date_part(field, i) for i in range(1, 7)]
-    in_range = (parts[0] >= 1) & (parts[3] <= 23) & (parts[4] <= 59) & (parts[5] <= 59)
-    return F.when(
-        F.coalesce(field.rlike(DATE_SHAPE), F.lit(False)) & in_range,
-        F.try_make_timestamp(*parts, F.lit("UTC")),
-    )
+    well_formed = F.coalesce(field.rlike(DATE_SHAPE), F.lit(False)) & (F.substring(field, 1, 4) != "0000")
+    return F.when(well_formed, F.concat(F.regexp_replace(field, TAG_SEPARATOR, " "), F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_count(field: Column) -> Column:

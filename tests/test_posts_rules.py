@@ -6,7 +6,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from postlens.functions.parsing import parse_post_date
 from postlens.operators import lookup, post_groups
 from postlens.operators.filters import PostFilter
 from postlens.operators.posts import bad_records, load_report, posts_from_records
@@ -344,3 +346,12 @@ def test_tag_filters_meet_sums_of_posts(spark, monkeypatch):
     totals = post_groups.match_totals(requests, posts, ["batch_id", "op_index"]).collect()
     assert {r.op_index: r.n for r in totals} == {0: 2_000, 1: 1_000, 2: 1_000}
     assert max(met) < 200
+
+
+def test_dates_are_read_in_two_passes_over_their_text(spark):
+    # Made-up dates, good ones first.
+    texts = ["2018-6-5 1:02:03", "0001-01-01\u00a0\t00:00:00", "2020-02-29 23:59:59", "0000-01-01 00:00:00", "2019-02-29 00:00:00",
+             "2019-01-01 24:00:00", "2019-01-01 00:00:60", "2019-13-01 00:00:00", "2019-01-01T00:00:00", "2019-01-01 00:00:00\n", "2019-01-01", "", None]
+    dates = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_post_date(F.col("t")).cast("string").alias("date"))
+    assert [r.date for r in dates.collect()] == ["2018-06-05 01:02:03", "0001-01-01 00:00:00", "2020-02-29 23:59:59", *[None] * 10]
+    assert str(parse_post_date(F.col("t"))).lower().count("(?u)") <= 2
