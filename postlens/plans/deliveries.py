@@ -93,17 +93,26 @@ def index_entries(posts: DataFrame) -> DataFrame:
     return years.unionByName(tags).unionByName(trigrams)
 
 
+def _write_index(entries: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write entries dealt out by key, sorted inside each file; a key with very many posts is spread over several files."""
+    write_table(entries.hint("rebalance", "kind", "key"), path, partition_by=["kind"], sort_by=["kind", "key"], mode=mode)
+
+
 def refresh_indexes(spark: SparkSession, index: str, posts: DataFrame, out: str) -> DataFrame:
     """Write the index at ``index`` anew to ``out``, in step with ``posts``.
 
-    Entries of posts that are gone leave; only posts that the index does not know
-    are taken apart. Every post has a year entry, which tells the known ones.
+    Entries of posts that are gone leave, and the others stay in the order they are
+    stored in; only posts that the index does not know are taken apart. Every post has
+    a year entry, which tells the known ones.
     """
     stored = spark.read.parquet(index)
     known = stored.where("kind = 'year'").select("id")
-    kept = stored.join(posts.select("id"), "id", "left_semi")
-    added = index_entries(posts.join(known, "id", "left_anti"))
-    write_table(kept.unionByName(added), out, partition_by=["kind"], range_by=["kind", "key", "id"], sort_by=["kind", "key"])
+    # Both are small beside the index, and written so that Spark knows their size.
+    write_table(known.join(posts.select("id"), "id", "left_anti"), f"{out}-gone")
+    write_table(posts.join(known, "id", "left_anti"), f"{out}-new")
+    kept = stored.join(spark.read.parquet(f"{out}-gone"), "id", "left_anti")
+    write_table(kept, out, partition_by=["kind"], sort_by=["kind", "key"])
+    _write_index(index_entries(spark.read.parquet(f"{out}-new")), out, mode="append")
     return spark.read.parquet(out)
 
 
@@ -111,8 +120,8 @@ def refresh_post_indexes(spark: SparkSession, root: str, out: str | None = None)
     """Index the exported posts, bring the index in step with a delivery and removals, and count posts per key."""
     out = out or new_run_dir(spark, "refresh_post_indexes")
     loaded = load_csv_delivery(spark, root, f"{out}/load")
-    first = index_entries(inputs.posts(spark, root))
-    write_table(first, f"{out}/index-1", partition_by=["kind"], range_by=["kind", "key", "id"], sort_by=["kind", "key"])
+    write_table(inputs.posts(spark, root), f"{out}/exported")
+    _write_index(index_entries(spark.read.parquet(f"{out}/exported")), f"{out}/index-1")
     gone = inputs.post_removals(spark, root).select(F.col("post_id").alias("id"))
     entries = refresh_indexes(spark, f"{out}/index-1", loaded.join(gone, "id", "left_anti"), f"{out}/index-2")
     return entries.groupBy("kind", "key").agg(F.count("*").alias("posts"))

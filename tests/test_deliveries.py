@@ -155,3 +155,11 @@ def test_delivered_files_are_taken_apart_once(spark, small_archive, monkeypatch)
     monkeypatch.setattr(deliveries.PostStore, "load_exports", lambda self, records, **how: (read.extend(records.inputFiles()), load(self, records, **how))[1])
     assert sorted(r.id for r in deliveries.load_csv_delivery(spark, small_archive).collect()) == ["1", "2", "3"]
     assert read and not any("export_files" in path for path in read)
+
+
+def test_an_index_is_written_without_a_look_ahead(spark, small_archive, monkeypatch):
+    ranged, write = [], deliveries.write_table
+    monkeypatch.setattr(deliveries, "write_table", lambda df, path, **how: (ranged.append("range_by" in how), write(df, path, **how))[1])
+    posts = {(r.kind, r.key): r.posts for r in deliveries.refresh_post_indexes(spark, small_archive).collect()}
+    assert posts["year", "2019"] == posts["year", "2020"] == posts["mention", "ann"] == posts["trigram", "new"] == posts["trigram", "tra"] == 1
+    assert ranged and not any(ranged)
